@@ -9,6 +9,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from barledger.operators import calendar, clean, daily, periods, profile, quality, report
+from barledger.plans import quality as bar_jobs
+from barledger.session import new_run_dir
 from barledger.schema import PRICE_COLUMNS
 from barledger.tables import load
 
@@ -153,9 +155,26 @@ def report_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- bar quality and profiles ---------------------------------------------------
 
-def deduplicated_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One copy of each bar delivered several times (earliest landing kept)."""
-    return clean.deduplicate_bars(_bars(spark, tables_dir))
+def deduplicated_bars(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One copy of each bar delivered several times (earliest landing kept).
+
+    The result is written as a table (in ``out_dir`` or a new folder under
+    the shared checkpoint folder) and read back from there.
+    """
+    out = out_dir or new_run_dir(spark, "deduplicated-bars")
+    bar_jobs.write_deduplicated(_bars(spark, tables_dir), out)
+    return spark.read.parquet(out)
+
+
+def incomplete_bar_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write complete and incomplete bars apart; return the incomplete ones.
+
+    Returns ISIN, Date, Time, source_path and the comma-joined names of the
+    missing columns of every incomplete bar.
+    """
+    out = out_dir or new_run_dir(spark, "quarantine")
+    bar_jobs.quarantine_split(_bars(spark, tables_dir), out)
+    return bar_jobs.read_quarantine(spark, out).select("ISIN", "Date", "Time", "source_path", "missing_columns")
 
 
 def duplicate_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
