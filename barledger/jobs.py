@@ -8,6 +8,16 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barledger.expected_sql import (
+    CLEAN_BARS_SQL,
+    DAILY_REPORT_SQL,
+    DAILY_SQL,
+    FOLDER_DATE_SQL,
+    LATE_FILES_SQL,
+    PROCESSING_TIME_SQL,
+    nan,
+    round2,
+)
 from barledger.operators import calendar, clean, daily, periods, profile, quality, report
 from barledger.plans import quality as bar_jobs
 from barledger.session import new_run_dir
@@ -37,17 +47,28 @@ def daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily.daily_report(_bars(spark, tables_dir))
 
 
+
 def daily_ohlc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unrounded open, close, low and high per instrument and day of clean bars."""
     d = daily.daily_aggregate(clean.drop_incomplete(_bars(spark, tables_dir)), volume=None)
     return d.select("ISIN", "Date", "opening_price", "closing_price", "minimum_price", "maximum_price")
 
 
+# Unrounded daily open, close, low and high of clean bars.
+DAILY_OHLC_SQL = f"""
+SELECT ISIN, "Date", opening_price, closing_price, minimum_price, maximum_price FROM ({DAILY_SQL})
+"""
+
+
 def daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total traded volume per instrument and day of clean bars."""
     return daily.daily_volume(clean.drop_incomplete(_bars(spark, tables_dir)))
 
 
+# Daily traded volume of clean bars.
+DAILY_VOLUME_SQL = f"""SELECT ISIN, "Date", daily_traded_volume FROM ({DAILY_SQL})"""
+
+
 def opening_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every clean bar with its day's opening price."""
     bars = clean.drop_incomplete(_bars(spark, tables_dir)).select(
@@ -58,6 +79,13 @@ def opening_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Clean bars with their day's opening price.
+OPENING_PRICE_SQL = f"""
+SELECT b.ISIN, b."Date", b."Time", b.StartPrice, b.source_path, d.opening_price
+FROM ({CLEAN_BARS_SQL}) b JOIN ({DAILY_SQL}) d ON b.ISIN = d.ISIN AND b."Date" = d."Date"
+"""
+
+
 def closing_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every clean bar with its day's closing price (the last bar's start price)."""
     bars = clean.drop_incomplete(_bars(spark, tables_dir)).select(
@@ -68,12 +96,27 @@ def closing_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Clean bars with their day's closing price.
+CLOSING_PRICE_SQL = f"""
+SELECT b.ISIN, b."Date", b."Time", b.StartPrice, b.source_path, d.closing_price
+FROM ({CLEAN_BARS_SQL}) b JOIN ({DAILY_SQL}) d ON b.ISIN = d.ISIN AND b."Date" = d."Date"
+"""
+
+
 def previous_close(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each instrument-day's unrounded close and the previous trading row's close."""
     d = daily.daily_aggregate(clean.drop_incomplete(_bars(spark, tables_dir)), volume=None)
     return daily.with_previous_close(d).select("ISIN", "Date", "closing_price", "previous_closing_price")
 
 
+# Daily close and the previous trading row's close.
+PREVIOUS_CLOSE_SQL = f"""
+SELECT ISIN, "Date", closing_price,
+       lag(closing_price) OVER (PARTITION BY ISIN ORDER BY "Date") AS previous_closing_price
+FROM ({DAILY_SQL})
+"""
+
+
 def pct_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unrounded percent change of each daily close against the previous close."""
     from barledger.functions.numeric import pct_change as change
@@ -84,37 +127,93 @@ def pct_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Unrounded percent change of the daily close; null after a zero close.
+PCT_CHANGE_SQL = f"""
+SELECT ISIN, "Date", (closing_price - p) / nullif(p, 0) * 100 AS change_pct
+FROM (SELECT *, lag(closing_price) OVER (PARTITION BY ISIN ORDER BY "Date") AS p FROM ({DAILY_SQL}))
+"""
+
+
 def round_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every bar with its four prices rounded the way the report rounds."""
     bars = _bars(spark, tables_dir).select("ISIN", "Date", "Time", *PRICE_COLUMNS)
     return daily.round_prices(bars, PRICE_COLUMNS)
 
 
+# Bars with rounded prices.
+ROUND_NUMERIC_SQL = f"""
+SELECT ISIN, "Date", "Time", {round2("StartPrice")} AS StartPrice, {round2("MaxPrice")} AS MaxPrice,
+       {round2("MinPrice")} AS MinPrice, {round2("EndPrice")} AS EndPrice
+FROM bars
+"""
+
+
 def drop_incomplete(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bars with no null or NaN in any source column."""
     return clean.drop_incomplete(_bars(spark, tables_dir))
 
 
+# Complete bars.
+DROP_INCOMPLETE_SQL = CLEAN_BARS_SQL
+
+
 def select_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bars narrowed to the configured source columns, renamed to their roles."""
     return clean.select_source(_bars(spark, tables_dir))
 
 
+# Bars narrowed to the default roles.
+SELECT_SOURCE_SQL = """
+SELECT ISIN AS isin, "Date" AS trade_date, "Time" AS time, StartPrice AS start_price,
+       MinPrice AS min_price, MaxPrice AS max_price, TradedVolume AS traded_volume
+FROM bars
+"""
+
+
 def weekly_ohlc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly open, close, low, high and volume per instrument."""
     return periods.weekly_ohlc(_bars(spark, tables_dir))
 
 
+_PERIOD_SQL = """
+SELECT ISIN, {period} AS {name},
+       {o} AS opening_price_eur, {c} AS closing_price_eur,
+       {lo} AS minimum_price_eur, {hi} AS maximum_price_eur,
+       sum(TradedVolume)::BIGINT AS traded_volume, count(DISTINCT "Date") AS trading_days
+FROM ({clean}) GROUP BY 1, 2
+"""
+_PERIOD_PARTS = dict(
+    o=round2('arg_min(StartPrice, ("Date", "Time", StartPrice))'),
+    c=round2('arg_max(StartPrice, ("Date", "Time", StartPrice))'),
+    lo=round2("min(MinPrice)"),
+    hi=round2("max(MaxPrice)"),
+    clean=CLEAN_BARS_SQL,
+)
+# Weekly (Monday to Sunday) summaries of clean bars.
+WEEKLY_OHLC_SQL = _PERIOD_SQL.format(period="date_trunc('week', \"Date\")::DATE", name="week_start", **_PERIOD_PARTS)
+
+
 def monthly_ohlc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly open, close, low, high and volume per instrument."""
     return periods.monthly_ohlc(_bars(spark, tables_dir))
 
 
+# Calendar-month summaries of clean bars.
+MONTHLY_OHLC_SQL = _PERIOD_SQL.format(period="date_trunc('month', \"Date\")::DATE", name="month_start", **_PERIOD_PARTS)
+
+
 def session_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last bar time and bar count per instrument and day."""
     return profile.session_bounds(_bars(spark, tables_dir))
 
 
+# First and last bar time and bar count per instrument and day.
+SESSION_BOUNDS_SQL = f"""
+SELECT ISIN, "Date", min("Time") AS first_time, max("Time") AS last_time, count(*) AS bars
+FROM ({CLEAN_BARS_SQL}) GROUP BY 1, 2
+"""
+
+
 # --- reports derived from the daily report --------------------------------------
 
 def volume_leaders(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
@@ -122,16 +221,49 @@ def volume_leaders(spark: SparkSession, tables_dir: str, top: int = 10) -> DataF
     return profile.volume_leaders(daily.daily_report(_bars(spark, tables_dir)), top)
 
 
+# Top ten instruments by daily volume per day.
+VOLUME_LEADERS_SQL = f"""
+SELECT "Date", rank::INTEGER AS rank, ISIN, daily_traded_volume FROM (
+  SELECT *, row_number() OVER (PARTITION BY "Date" ORDER BY daily_traded_volume DESC NULLS LAST, ISIN) AS rank
+  FROM ({DAILY_REPORT_SQL})
+) WHERE rank <= 10
+"""
+
+
 def market_breadth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day, instruments up, down, flat or without change, and total volume."""
     return profile.market_breadth(daily.daily_report(_bars(spark, tables_dir)))
 
 
+# Advancers, decliners, unchanged and volume per day.
+MARKET_BREADTH_SQL = f"""
+SELECT "Date", count(*) AS instruments,
+       count(*) FILTER (WHERE c > 0) AS advancers, count(*) FILTER (WHERE c < 0) AS decliners,
+       count(*) FILTER (WHERE c = 0) AS unchanged, count(*) FILTER (WHERE c IS NULL) AS without_change,
+       sum(daily_traded_volume)::BIGINT AS total_volume
+FROM (SELECT *, "change_prev_closing_%" AS c FROM ({DAILY_REPORT_SQL})) GROUP BY 1
+"""
+
+
 def forward_filled_closes(spark: SparkSession, tables_dir: str, end=dt.date(2024, 12, 30)) -> DataFrame:
     """Gap-free weekday closes per instrument, carrying the last known close."""
     return calendar.forward_filled_closes(daily.daily_report(_bars(spark, tables_dir)), end)
 
 
+# Weekday close series per instrument, carried over days without a row.
+FORWARD_FILLED_CLOSES_SQL = f"""
+WITH r AS (SELECT ISIN, "Date", closing_price_eur FROM ({DAILY_REPORT_SQL})),
+spine AS (
+  SELECT f.ISIN, g.d::DATE AS "Date"
+  FROM (SELECT ISIN, min("Date") AS lo FROM r GROUP BY 1) f,
+       generate_series(f.lo, DATE '2024-12-30', INTERVAL 1 DAY) g(d)
+  WHERE dayofweek(g.d) NOT IN (0, 6)
+)
+SELECT s.ISIN, s."Date", r.closing_price_eur, r."Date" <> s."Date" AS filled
+FROM spine s ASOF LEFT JOIN r ON s.ISIN = r.ISIN AND s."Date" >= r."Date"
+"""
+
+
 def approx_change_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day, approximate 10th, 50th and 90th percentiles of percent changes."""
     return profile.approx_change_quantiles(daily.daily_report(_bars(spark, tables_dir)))
@@ -153,6 +285,26 @@ def report_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.reconcile(computed, _store(spark, tables_dir))
 
 
+_SAME = "(({a} IS NOT DISTINCT FROM {b}) OR ({a} IS NULL AND isnan({b}::DOUBLE)) OR (isnan({a}::DOUBLE) AND {b} IS NULL))"
+_COMPARED = [
+    ("opening_price_eur", "opening_price_eur"),
+    ("closing_price_eur", "closing_price_eur"),
+    ("minimum_price_eur", "minimum_price_eur"),
+    ("maximum_price_eur", "maximum_price_eur"),
+    ("daily_traded_volume", "daily_traded_volume"),
+    ("change_prev_closing_%", "change_prev_closing_pct"),
+]
+# Recomputed against stored report rows on shared keys.
+REPORT_RECONCILIATION_SQL = f"""
+SELECT ISIN, "Date", CASE WHEN d IS NULL THEN 'same' ELSE 'different' END AS status, d AS diff_columns
+FROM (
+  SELECT c.ISIN, c."Date", nullif(concat_ws(',', {", ".join(
+      "CASE WHEN NOT " + _SAME.format(a=f'c."{x}"', b=f's."{y}"') + f" THEN '{x}' END" for x, y in _COMPARED)}), '') AS d
+  FROM ({DAILY_REPORT_SQL}) c JOIN report_store s ON c.ISIN = s.ISIN AND c."Date" = s."Date"
+)
+"""
+
+
 # --- bar quality and profiles ---------------------------------------------------
 
 def deduplicated_bars(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -166,6 +318,14 @@ def deduplicated_bars(spark: SparkSession, tables_dir: str, out_dir: str | None
     return spark.read.parquet(out)
 
 
+_SOURCE_LIST = 'ISIN, Mnemonic, SecurityDesc, SecurityType, Currency, SecurityID, "Date", "Time", StartPrice, MaxPrice, MinPrice, EndPrice, TradedVolume, NumberOfTrades'
+# One copy per group of equal bars, earliest landing kept.
+DEDUPLICATED_BARS_SQL = f"""
+SELECT {_SOURCE_LIST}, arg_min(source_path, (landed_at, source_path)) AS source_path, min(landed_at) AS landed_at
+FROM bars GROUP BY {_SOURCE_LIST}
+"""
+
+
 def incomplete_bar_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write complete and incomplete bars apart; return the incomplete ones.
 
@@ -177,66 +337,183 @@ def incomplete_bar_quarantine(spark: SparkSession, tables_dir: str, out_dir: str
     return bar_jobs.read_quarantine(spark, out).select("ISIN", "Date", "Time", "source_path", "missing_columns")
 
 
+_DOUBLE_COLUMNS = {"StartPrice", "MaxPrice", "MinPrice", "EndPrice"}
+
+
+def _missing(c: str) -> str:
+    return f"({c} IS NULL OR {nan(c)})" if c.strip('"') in _DOUBLE_COLUMNS else f"{c} IS NULL"
+
+
+# Incomplete bars with the names of their missing columns.
+INCOMPLETE_BAR_QUARANTINE_SQL = f"""
+SELECT ISIN, "Date", "Time", source_path,
+       concat_ws(',', {", ".join(f"CASE WHEN {_missing(c)} THEN '{c.strip(chr(34))}' END" for c in _SOURCE_LIST.split(", "))}) AS missing_columns
+FROM bars WHERE {" OR ".join(_missing(c) for c in _SOURCE_LIST.split(", "))}
+"""
+
+
 def duplicate_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bar rows that occur more than once, identical in all columns."""
     return clean.duplicate_rows(_bars(spark, tables_dir))
 
 
+# Rows occurring two or more times, equal in all columns.
+DUPLICATE_BARS_SQL = f"""
+SELECT {_SOURCE_LIST}, source_path, landed_at, count(*) AS copies
+FROM bars GROUP BY {_SOURCE_LIST}, source_path, landed_at HAVING count(*) >= 2
+"""
+
+
 def cross_file_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of files sharing bar rows, with the number of shared rows."""
     return quality.cross_file_duplicates(_bars(spark, tables_dir))
 
 
+# Pairs of files sharing rows, by brute-force self join of distinct rows.
+CROSS_FILE_DUPLICATES_SQL = f"""
+WITH d AS (SELECT DISTINCT {_SOURCE_LIST}, source_path FROM bars)
+SELECT a.source_path AS file_a, b.source_path AS file_b, count(*) AS shared_rows
+FROM d a JOIN d b ON a.source_path < b.source_path AND {" AND ".join(
+    f"a.{c} IS NOT DISTINCT FROM b.{c}" for c in _SOURCE_LIST.split(", "))}
+GROUP BY 1, 2
+"""
+
+
 def bar_price_sanity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bars whose prices contradict each other or are not positive."""
     return quality.bar_price_sanity(_bars(spark, tables_dir))
 
 
+def _ok(*cols: str) -> str:
+    return " AND ".join(f"{c} IS NOT NULL AND NOT {nan(c)}" for c in cols)
+
+
+_RULES = [
+    ("min_above_max", _ok("MinPrice", "MaxPrice") + " AND MinPrice > MaxPrice"),
+    ("start_outside", _ok("StartPrice", "MinPrice", "MaxPrice") + " AND (StartPrice < MinPrice OR StartPrice > MaxPrice)"),
+    ("end_outside", _ok("EndPrice", "MinPrice", "MaxPrice") + " AND (EndPrice < MinPrice OR EndPrice > MaxPrice)"),
+    ("non_positive", _ok("StartPrice", "MaxPrice", "MinPrice", "EndPrice")
+     + " AND (StartPrice <= 0 OR MaxPrice <= 0 OR MinPrice <= 0 OR EndPrice <= 0)"),
+]
+# One row per bar and broken price rule.
+BAR_PRICE_SANITY_SQL = " UNION ALL ".join(
+    f"SELECT ISIN, \"Date\", \"Time\", source_path, '{name}' AS rule FROM bars WHERE {cond}" for name, cond in _RULES
+)
+
+
 def off_calendar_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bars dated on days the market is closed."""
     return quality.off_calendar_bars(_bars(spark, tables_dir))
 
 
+# Bars dated on weekends or closed weekdays.
+OFF_CALENDAR_BARS_SQL = """
+SELECT ISIN, "Date", "Time", source_path FROM bars
+WHERE dayofweek("Date") IN (0, 6)
+   OR "Date" IN (DATE '2024-12-24', DATE '2024-12-25', DATE '2024-12-26', DATE '2024-12-31')
+"""
+
+
 def misfiled_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bars whose Date differs from their folder's date."""
     return quality.misfiled_bars(_bars(spark, tables_dir))
 
 
+# Bars whose Date differs from their folder's date.
+MISFILED_BARS_SQL = f"""
+SELECT ISIN, "Date", "Time", source_path, {FOLDER_DATE_SQL} AS folder_date
+FROM bars WHERE "Date" IS DISTINCT FROM {FOLDER_DATE_SQL}
+"""
+
+
 def late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files that landed after the ledger recorded their date as processed."""
     return quality.late_files(_bars(spark, tables_dir), _ledger(spark, tables_dir))
 
 
+
 def late_dates_to_reprocess(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bar dates with rows in late files."""
     return quality.late_dates_to_reprocess(_bars(spark, tables_dir), _ledger(spark, tables_dir))
 
 
+# Bar dates with rows in late files.
+LATE_DATES_TO_REPROCESS_SQL = f"""
+SELECT b."Date", count(DISTINCT b.source_path) AS late_files, count(*) AS late_rows
+FROM bars b JOIN ({LATE_FILES_SQL}) l ON b.source_path = l.source_path GROUP BY 1
+"""
+
+
 def instrument_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trading activity profile per instrument."""
     return profile.instrument_activity(_bars(spark, tables_dir))
 
 
+# Activity profile per instrument.
+INSTRUMENT_ACTIVITY_SQL = """
+SELECT ISIN, min("Date") AS first_date, max("Date") AS last_date, count(DISTINCT "Date") AS trading_days,
+       count(*) AS bar_rows, sum(TradedVolume)::BIGINT AS total_volume, count(DISTINCT source_path) AS files
+FROM bars GROUP BY ISIN
+"""
+
+
 def instrument_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Descriptive attributes per instrument as last delivered."""
     return profile.instrument_attributes(_bars(spark, tables_dir))
 
 
+# Attributes of each instrument's latest delivered row.
+INSTRUMENT_ATTRIBUTES_SQL = """
+SELECT ISIN, Mnemonic, SecurityDesc, SecurityType, Currency, SecurityID, first_seen, last_seen FROM (
+  SELECT *, row_number() OVER (
+           PARTITION BY ISIN ORDER BY landed_at DESC, "Date" DESC, "Time" DESC NULLS LAST, source_path,
+           Mnemonic DESC NULLS LAST, SecurityDesc DESC NULLS LAST, SecurityType DESC NULLS LAST,
+           Currency DESC NULLS LAST, SecurityID DESC NULLS LAST) AS rn,
+         min(landed_at) OVER (PARTITION BY ISIN) AS first_seen,
+         max(landed_at) OVER (PARTITION BY ISIN) AS last_seen
+  FROM bars
+) WHERE rn = 1
+"""
+
+
 def stale_instruments(spark: SparkSession, tables_dir: str, cutoff=dt.date(2024, 12, 16)) -> DataFrame:
     """Instruments without a bar since ``cutoff``."""
     return profile.stale_instruments(_bars(spark, tables_dir), cutoff)
 
 
+# Instruments without a bar since the cut-off.
+STALE_INSTRUMENTS_SQL = """
+SELECT ISIN, max("Date") AS last_date FROM bars GROUP BY ISIN HAVING max("Date") < DATE '2024-12-16'
+"""
+
+
 def instrument_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekdays inside each instrument's history without any bar."""
     return calendar.instrument_gaps(_bars(spark, tables_dir))
 
 
+# Weekdays without a bar inside each instrument's history.
+INSTRUMENT_GAPS_SQL = """
+WITH p AS (SELECT DISTINCT ISIN, "Date" FROM bars),
+b AS (SELECT ISIN, min("Date") AS lo, max("Date") AS hi FROM p GROUP BY 1),
+s AS (SELECT b.ISIN, g.d::DATE AS d FROM b, generate_series(b.lo, b.hi, INTERVAL 1 DAY) g(d)
+      WHERE dayofweek(g.d) NOT IN (0, 6))
+SELECT s.ISIN, s.d AS missing_date FROM s ANTI JOIN p ON s.ISIN = p.ISIN AND s.d = p."Date"
+"""
+
+
 def instrument_resume_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per instrument, the earliest gap and the look-back day before it."""
     return calendar.instrument_resume_dates(_bars(spark, tables_dir))
 
 
+# Earliest gap per instrument and the day before it.
+INSTRUMENT_RESUME_DATES_SQL = f"""
+SELECT ISIN, min(missing_date) AS resume_date, min(missing_date) - 1 AS lookback_date
+FROM ({INSTRUMENT_GAPS_SQL}) GROUP BY ISIN
+"""
+
+
 # --- ledger ---------------------------------------------------------------------
 
 def processed_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -244,35 +521,77 @@ def processed_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return calendar.processed_dates(_ledger(spark, tables_dir))
 
 
+_LEDGER_DATES_SQL = "SELECT DISTINCT strptime(source_date, '%Y-%m-%d')::DATE AS source_date FROM ledger"
+# Distinct processed dates of the ledger.
+PROCESSED_DATES_SQL = _LEDGER_DATES_SQL
+
+
 def missing_dates(spark: SparkSession, tables_dir: str, first=FIRST_DATE, end=END_DATE) -> DataFrame:
     """Calendar days in the range that the ledger does not record."""
     processed = calendar.processed_dates(_ledger(spark, tables_dir))
     return calendar.missing_dates(spark, processed, first, end)
 
 
+# Days from 2024-09-02 through 2024-12-31 the ledger lacks.
+MISSING_DATES_SQL = f"""
+SELECT g.d::DATE AS source_date FROM generate_series(DATE '2024-09-02', DATE '2024-12-31', INTERVAL 1 DAY) g(d)
+WHERE g.d::DATE NOT IN ({_LEDGER_DATES_SQL})
+"""
+
+
 def resume_date(spark: SparkSession, tables_dir: str, first=FIRST_DATE, end=END_DATE) -> DataFrame:
     """The earliest unprocessed day in the range and the look-back day."""
     processed = calendar.processed_dates(_ledger(spark, tables_dir))
     return calendar.resume_date(spark, processed, first, end)
 
 
+# Earliest missing day and the look-back day.
+RESUME_DATE_SQL = f"""
+SELECT min(source_date) AS resume_date, min(source_date) - 1 AS lookback_date
+FROM ({MISSING_DATES_SQL}) HAVING min(source_date) IS NOT NULL
+"""
+
+
 def pending_dates(spark: SparkSession, tables_dir: str, first=FIRST_DATE, end=END_DATE) -> DataFrame:
     """The resume date and every date folder the next run must read."""
     processed = calendar.processed_dates(_ledger(spark, tables_dir))
     return calendar.pending_dates(spark, processed, first, end)
 
 
+# Days from the look-back day through the end date, with the resume date.
+PENDING_DATES_SQL = f"""
+SELECT g.d::DATE AS source_date, r.resume_date
+FROM ({RESUME_DATE_SQL}) r, generate_series(r.lookback_date, DATE '2024-12-31', INTERVAL 1 DAY) g(d)
+"""
+
+
 def shift_dates(spark: SparkSession, tables_dir: str, fmt: str = "yyyy-MM-dd", days: int = 1,
                 default=END_DATE) -> DataFrame:
     """Ledger dates moved back by ``days`` and formatted again."""
     return calendar.shift_dates(_ledger(spark, tables_dir), "source_date", fmt, days, default)
 
 
+# Ledger dates one day back, as text.
+SHIFT_DATES_SQL = """
+SELECT source_date,
+       strftime(coalesce(strptime(source_date, '%Y-%m-%d')::DATE, DATE '2024-12-31') - 1, '%Y-%m-%d') AS shifted_date
+FROM ledger
+"""
+
+
 def ledger_compact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per processed date with entry count and first/last processing time."""
     return calendar.ledger_compact(_ledger(spark, tables_dir))
 
 
+# One row per processed date with count and first/last processing time.
+LEDGER_COMPACT_SQL = f"""
+SELECT strptime(source_date, '%Y-%m-%d')::DATE AS source_date, count(*) AS entries,
+       min({PROCESSING_TIME_SQL}) AS first_processed_at, max({PROCESSING_TIME_SQL}) AS last_processed_at
+FROM ledger GROUP BY 1
+"""
+
+
 # --- stored report --------------------------------------------------------------
 
 def filter_from_date(spark: SparkSession, tables_dir: str, from_date=dt.date(2024, 8, 26)) -> DataFrame:
@@ -280,15 +599,32 @@ def filter_from_date(spark: SparkSession, tables_dir: str, from_date=dt.date(202
     return report.filter_from_date(_store(spark, tables_dir), from_date)
 
 
+# Stored rows from 2024-08-26 on.
+FILTER_FROM_DATE_SQL = """SELECT * FROM report_store WHERE "Date" >= DATE '2024-08-26'"""
+
+
 def project_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored report with its columns under the configured target names."""
     return report.project_report(_store(spark, tables_dir))
 
 
+# Stored rows under the target names.
+PROJECT_REPORT_SQL = """
+SELECT ISIN AS isin, "Date" AS trade_date, opening_price_eur AS open_eur, closing_price_eur AS close_eur,
+       minimum_price_eur AS low_eur, maximum_price_eur AS high_eur, daily_traded_volume AS volume,
+       change_prev_closing_pct AS change_pct
+FROM report_store
+"""
+
+
 def sort_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored report ordered by instrument and date."""
     return report.sort_report(_store(spark, tables_dir))
 
 
+# Stored rows ordered by instrument and date.
+SORT_REPORT_SQL = """SELECT * FROM report_store ORDER BY ISIN, "Date\""""
+
+
 __all__ = [name for name, obj in list(globals().items()) if callable(obj) and not name.startswith("_")
            and getattr(obj, "__module__", None) == __name__]

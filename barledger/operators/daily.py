@@ -115,35 +115,3 @@ def daily_report(bars: DataFrame, volume: str = "TradedVolume") -> DataFrame:
     daily = daily_aggregate(drop_incomplete(bars), volume)
     return report_from_daily(with_previous_close(daily)).select(*REPORT_COLUMNS)
 
-
-# The daily report as DuckDB SQL over a ``bars`` view, used by the tests.
-DAILY_REPORT_SQL = """
-WITH clean AS (
-  SELECT * FROM bars
-  WHERE ISIN IS NOT NULL AND Mnemonic IS NOT NULL AND SecurityDesc IS NOT NULL
-    AND SecurityType IS NOT NULL AND Currency IS NOT NULL AND SecurityID IS NOT NULL
-    AND "Date" IS NOT NULL AND "Time" IS NOT NULL
-    AND StartPrice IS NOT NULL AND NOT isnan(StartPrice::VARCHAR::DOUBLE)
-    AND MaxPrice IS NOT NULL AND NOT isnan(MaxPrice::VARCHAR::DOUBLE)
-    AND MinPrice IS NOT NULL AND NOT isnan(MinPrice::VARCHAR::DOUBLE)
-    AND EndPrice IS NOT NULL AND NOT isnan(EndPrice::VARCHAR::DOUBLE)
-    AND TradedVolume IS NOT NULL AND NumberOfTrades IS NOT NULL
-), daily AS (
-  SELECT ISIN, "Date",
-         arg_min(StartPrice, ("Time", StartPrice)) AS o,
-         arg_max(StartPrice, ("Time", StartPrice)) AS c,
-         min(MinPrice) AS l, max(MaxPrice) AS h,
-         sum(TradedVolume)::BIGINT AS v
-  FROM clean GROUP BY ISIN, "Date"
-), lagged AS (
-  SELECT *, lag(c) OVER (PARTITION BY ISIN ORDER BY "Date") AS p FROM daily
-)
-SELECT ISIN, "Date",
-       round_even(o * 100, 0) / 100 + 0.0 AS opening_price_eur,
-       round_even(c * 100, 0) / 100 + 0.0 AS closing_price_eur,
-       round_even(l * 100, 0) / 100 + 0.0 AS minimum_price_eur,
-       round_even(h * 100, 0) / 100 + 0.0 AS maximum_price_eur,
-       v AS daily_traded_volume,
-       round_even((c - p) / nullif(p, 0) * 100 * 100, 0) / 100 + 0.0 AS "change_prev_closing_%"
-FROM lagged
-"""

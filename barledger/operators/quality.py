@@ -61,25 +61,18 @@ def _ok(*cols: str) -> Column:
     return cond
 
 
-# Price rules: name -> (prices read, broken when).
-PRICE_RULES = {
-    "min_above_max": (("MinPrice", "MaxPrice"), F.col("MinPrice") > F.col("MaxPrice")),
-    "start_outside": (
-        ("StartPrice", "MinPrice", "MaxPrice"),
-        (F.col("StartPrice") < F.col("MinPrice")) | (F.col("StartPrice") > F.col("MaxPrice")),
-    ),
-    "end_outside": (
-        ("EndPrice", "MinPrice", "MaxPrice"),
-        (F.col("EndPrice") < F.col("MinPrice")) | (F.col("EndPrice") > F.col("MaxPrice")),
-    ),
-    "non_positive": (
-        ("StartPrice", "MaxPrice", "MinPrice", "EndPrice"),
-        (F.col("StartPrice") <= 0)
-        | (F.col("MaxPrice") <= 0)
-        | (F.col("MinPrice") <= 0)
-        | (F.col("EndPrice") <= 0),
-    ),
-}
+def price_rules() -> dict:
+    """Price rules: name -> (prices the rule reads, condition when broken)."""
+    start, high, low, end = (F.col(c) for c in ("StartPrice", "MaxPrice", "MinPrice", "EndPrice"))
+    return {
+        "min_above_max": (("MinPrice", "MaxPrice"), low > high),
+        "start_outside": (("StartPrice", "MinPrice", "MaxPrice"), (start < low) | (start > high)),
+        "end_outside": (("EndPrice", "MinPrice", "MaxPrice"), (end < low) | (end > high)),
+        "non_positive": (
+            ("StartPrice", "MaxPrice", "MinPrice", "EndPrice"),
+            (start <= 0) | (high <= 0) | (low <= 0) | (end <= 0),
+        ),
+    }
 
 
 def bar_price_sanity(bars: DataFrame) -> DataFrame:
@@ -90,7 +83,7 @@ def bar_price_sanity(bars: DataFrame) -> DataFrame:
     """
     broken = F.array_compact(
         F.array(
-            *[F.when(_ok(*reads) & cond, F.lit(name)) for name, (reads, cond) in PRICE_RULES.items()]
+            *[F.when(_ok(*reads) & cond, F.lit(name)) for name, (reads, cond) in price_rules().items()]
         )
     )
     return bars.select(
