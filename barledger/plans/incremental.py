@@ -26,6 +26,7 @@ from barledger.operators.clean import drop_incomplete
 from barledger.operators.daily import DAILY_COLUMNS, daily_aggregate, report_from_daily
 from barledger.operators.report import to_stored
 from barledger.schema import STORED_REPORT_COLUMNS
+from barledger.session import RunScratch
 from barledger.sources.csv import scan_dates
 from barledger.sources.ledger import read_ledger, record_dates
 from barledger.sources.store import read_daily_store, read_report_store, write_dates
@@ -71,13 +72,9 @@ def plan_dates(spark: SparkSession, stores: Stores, first, end) -> RunOutcome:
 
 
 def compute_daily(spark: SparkSession, stores: Stores, dates: Sequence[dt.date]) -> DataFrame:
-    """Unrounded daily aggregates of clean bars read from the dates' folders.
-
-    Returned checkpointed: the report, the daily store and the seeds all use
-    these rows, and the checkpoint keeps the CSV scan from running three times.
-    """
+    """Unrounded daily aggregates of clean bars read from the dates' folders."""
     bars = scan_dates(spark, stores.source_root, dates, sep=stores.sep, suffix=stores.suffix)
-    return daily_aggregate(drop_incomplete(bars)).select(*DAILY_COLUMNS).checkpoint(eager=True)
+    return daily_aggregate(drop_incomplete(bars)).select(*DAILY_COLUMNS)
 
 
 def previous_close_seeds(
@@ -156,14 +153,21 @@ def run_incremental(
         return outcome
     resume = outcome.resume_date
     lookback = resume - dt.timedelta(days=1)
-    computed = compute_daily(spark, stores, outcome.dates).where(F.col("Date") >= F.lit(lookback))
-    current = computed.where(F.col("Date") >= F.lit(resume))
-    seeds = previous_close_seeds(spark, stores, resume, computed.where(F.col("Date") == F.lit(lookback)))
-    report = report_rows(current, seeds).checkpoint(eager=True)
-    write_dates(current, stores.daily)
-    write_dates(report.select(*STORED_REPORT_COLUMNS), stores.report)
-    if on_report_written is not None:
-        on_report_written(outcome)
+    with RunScratch(spark, "incremental") as scratch:
+        # The daily rows feed the daily store, the seeds and the report; one
+        # written table keeps the CSV scan from running three times.
+        computed = scratch.materialize(
+            compute_daily(spark, stores, outcome.dates).where(F.col("Date") >= F.lit(lookback))
+        )
+        current = computed.where(F.col("Date") >= F.lit(resume))
+        seeds = previous_close_seeds(spark, stores, resume, computed.where(F.col("Date") == F.lit(lookback)))
+        # Written before the store is touched, so the write never reads the
+        # partitions it replaces.
+        report = scratch.materialize(report_rows(current, seeds))
+        write_dates(current, stores.daily)
+        write_dates(report.select(*STORED_REPORT_COLUMNS), stores.report)
+        if on_report_written is not None:
+            on_report_written(outcome)
     recorded = [d for d in outcome.dates if d >= resume]
     record_dates(spark, stores.ledger, recorded, run_stamp)
     outcome.recorded = recorded
@@ -192,7 +196,15 @@ def backfill(spark: SparkSession, stores: Stores, dates: Sequence, run_stamp: dt
     if not days:
         return []
     listed = [F.lit(d) for d in days]
-    computed = compute_daily(spark, stores, days).where(F.col("Date").isin(*listed))
+    with RunScratch(spark, "backfill") as scratch:
+        computed = scratch.materialize(compute_daily(spark, stores, days).where(F.col("Date").isin(*listed)))
+        _replace_dates(spark, stores, days, computed, scratch)
+    record_dates(spark, stores.ledger, days, run_stamp)
+    return days
+
+
+def _replace_dates(spark: SparkSession, stores: Stores, days, computed: DataFrame, scratch: RunScratch) -> None:
+    listed = [F.lit(d) for d in days]
     kept = []
     daily = read_daily_store(spark, stores.daily)
     if daily is not None:
@@ -216,11 +228,9 @@ def backfill(spark: SparkSession, stores: Stores, dates: Sequence, run_stamp: dt
         history = history.groupBy("ISIN", "Date").agg(F.max_by("closing_price", order).alias("closing_price"))
     else:
         history = spark.createDataFrame([], "ISIN string, Date date, closing_price double")
-    result = report_rows(computed, history).checkpoint(eager=True)
+    result = scratch.materialize(report_rows(computed, history))
     write_dates(computed, stores.daily)
     write_dates(result.select(*STORED_REPORT_COLUMNS), stores.report)
-    record_dates(spark, stores.ledger, days, run_stamp)
-    return days
 
 
 def upsert(spark: SparkSession, new_rows: DataFrame, report_path: str) -> None:
@@ -239,4 +249,5 @@ def upsert(spark: SparkSession, new_rows: DataFrame, report_path: str) -> None:
         touched = new.select("Date").distinct()
         kept = stored.join(touched, "Date", "left_semi").join(new.select("ISIN", "Date"), ["ISIN", "Date"], "left_anti")
         merged = new.unionByName(kept.select(*STORED_REPORT_COLUMNS))
-    write_dates(merged.checkpoint(eager=True), report_path)
+    with RunScratch(spark, "upsert") as scratch:
+        write_dates(scratch.materialize(merged), report_path)

@@ -33,3 +33,9 @@ def path_part(path: str) -> str:
     parsed = urlparse(path)
     part = parsed.path if parsed.scheme else path
     return part.rstrip("/")
+
+
+def delete_tree(spark: SparkSession, path: str) -> None:
+    """Remove a folder tree; callers pass only folders their own run created."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
