@@ -77,45 +77,83 @@ def compute_daily(spark: SparkSession, stores: Stores, dates: Sequence[dt.date])
     return daily_aggregate(drop_incomplete(bars)).select(*DAILY_COLUMNS)
 
 
-def previous_close_seeds(
-    spark: SparkSession, stores: Stores, before: dt.date, candidates: DataFrame | None = None
-) -> DataFrame:
-    """Per ISIN, the latest close dated before ``before``.
+def _stored_closes(spark: SparkSession, stores: Stores, lo: dt.date | None, hi: dt.date) -> DataFrame | None:
+    """Closes dated in [lo, hi) from the daily store (rank 2) and report store (rank 1)."""
+
+    def window(df: DataFrame) -> DataFrame:
+        cond = F.col("Date") < F.lit(hi)
+        if lo is not None:
+            cond = cond & (F.col("Date") >= F.lit(lo))
+        return df.where(cond)
 
-    Sources in order of preference for the same date: ``candidates``
-    (freshly computed, unrounded), the daily store (unrounded) and the
-    report store (rounded). The latest date wins; the preference only breaks
-    ties. Each source contributes a Date-pruned, column-pruned scan reduced
-    by a partial aggregate to one row per ISIN.
-    """
     parts = []
-    if candidates is not None:
-        parts.append(candidates.select("ISIN", "Date", F.col("closing_price").alias("close"), F.lit(3).alias("rank")))
     daily = read_daily_store(spark, stores.daily)
     if daily is not None:
-        parts.append(
-            daily.where(F.col("Date") < F.lit(before)).select(
-                "ISIN", "Date", F.col("closing_price").alias("close"), F.lit(2).alias("rank")
-            )
-        )
+        parts.append(window(daily).select("ISIN", "Date", F.col("closing_price").alias("close"), F.lit(2).alias("rank")))
     report = read_report_store(spark, stores.report)
     if report is not None:
         parts.append(
-            report.where(F.col("Date") < F.lit(before)).select(
-                "ISIN", "Date", F.col("closing_price_eur").alias("close"), F.lit(1).alias("rank")
-            )
+            window(report).select("ISIN", "Date", F.col("closing_price_eur").alias("close"), F.lit(1).alias("rank"))
         )
     if not parts:
-        return spark.createDataFrame([], "ISIN string, Date date, closing_price double")
+        return None
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
+    return union
+
+
+def _latest(closes: DataFrame) -> DataFrame:
+    # Latest date first, then the more exact source; one row per ISIN.
     order = F.unix_date("Date").cast("bigint") * F.lit(4) + F.col("rank")
-    return union.groupBy("ISIN").agg(
+    return closes.groupBy("ISIN").agg(
         F.max_by("Date", order).alias("Date"), F.max_by("close", order).alias("closing_price")
     )
 
 
+def previous_close_seeds(
+    spark: SparkSession,
+    stores: Stores,
+    before: dt.date,
+    candidates: DataFrame | None = None,
+    isins: DataFrame | None = None,
+    recent_days: int = 31,
+) -> DataFrame:
+    """Per ISIN, the latest close dated before ``before``.
+
+    Sources in order of preference for the same date: ``candidates``
+    (freshly computed, unrounded), the daily store (unrounded) and the
+    report store (rounded). The latest date wins; the preference only breaks
+    ties.
+
+    With ``isins`` (the instruments that need a seed), only the last
+    ``recent_days`` days of store partitions are read first; older
+    partitions are read only when some of those instruments found no close
+    there, so a daily run does not scan the whole stored history.
+    """
+    empty = spark.createDataFrame([], "ISIN string, Date date, closing_price double")
+    fresh = None
+    if candidates is not None:
+        fresh = candidates.select("ISIN", "Date", F.col("closing_price").alias("close"), F.lit(3).alias("rank"))
+    lo = before - dt.timedelta(days=recent_days) if isins is not None else None
+    recent = _stored_closes(spark, stores, lo, before)
+    parts = [p for p in (fresh, recent) if p is not None]
+    if not parts:
+        return empty
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    seeds = _latest(union)
+    if isins is None or recent is None:
+        return seeds
+    missing = isins.join(seeds.select("ISIN"), "ISIN", "left_anti")
+    if missing.limit(1).count() == 0:
+        return seeds
+    older = _stored_closes(spark, stores, None, lo)
+    older_seeds = _latest(older.join(missing, "ISIN", "left_semi"))
+    return seeds.unionByName(older_seeds)
+
+
 def report_rows(daily_rows: DataFrame, seeds: DataFrame) -> DataFrame:
     """Stored-form report rows of ``daily_rows`` with previous closes from ``seeds``.
 
@@ -160,7 +198,13 @@ def run_incremental(
             compute_daily(spark, stores, outcome.dates).where(F.col("Date") >= F.lit(lookback))
         )
         current = computed.where(F.col("Date") >= F.lit(resume))
-        seeds = previous_close_seeds(spark, stores, resume, computed.where(F.col("Date") == F.lit(lookback)))
+        seeds = previous_close_seeds(
+            spark,
+            stores,
+            resume,
+            computed.where(F.col("Date") == F.lit(lookback)),
+            isins=current.select("ISIN").distinct(),
+        )
         # Written before the store is touched, so the write never reads the
         # partitions it replaces.
         report = scratch.materialize(report_rows(current, seeds))
