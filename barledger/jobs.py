@@ -7,6 +7,7 @@ that a scheduler would pass (dates, cut-offs, names) have keyword defaults.
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barledger.expected_sql import (
     CLEAN_BARS_SQL,
@@ -626,5 +627,33 @@ def sort_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 SORT_REPORT_SQL = """SELECT * FROM report_store ORDER BY ISIN, "Date\""""
 
 
+def report_export(
+    spark: SparkSession,
+    tables_dir: str,
+    first=dt.date(2024, 9, 2),
+    end=dt.date(2024, 9, 6),
+    fmt: str = "csv",
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Export the stored report of a date range under a key stamped with the end date.
+
+    Writes the rows as CSV (or Parquet) at ``<out>/report_<yyyymmdd>.<fmt>`` and
+    returns what was written, read back with the report schema.
+    """
+    from barledger.schema import STORED_REPORT_SCHEMA
+    from barledger.sources.sinks import keyed_sink
+
+    rows = report.filter_from_date(_store(spark, tables_dir), first).where(F.col("Date") <= F.lit(end))
+    base = (out_dir or new_run_dir(spark, "export")) + "/report_"
+    path = keyed_sink(rows, base, end, "%Y%m%d", fmt)
+    if fmt == "csv":
+        return spark.read.schema(STORED_REPORT_SCHEMA).option("header", True).option("escape", '"').csv(path)
+    return spark.read.parquet(path)
+
+
+# Stored rows from 2024-09-02 through 2024-09-06.
+REPORT_EXPORT_SQL = """SELECT * FROM report_store WHERE "Date" BETWEEN DATE '2024-09-02' AND DATE '2024-09-06'"""
+
+
 __all__ = [name for name, obj in list(globals().items()) if callable(obj) and not name.startswith("_")
            and getattr(obj, "__module__", None) == __name__]

@@ -25,11 +25,11 @@ from barledger.operators.calendar import pending_dates, processed_dates
 from barledger.operators.clean import drop_incomplete
 from barledger.operators.daily import DAILY_COLUMNS, daily_aggregate, report_from_daily
 from barledger.operators.report import to_stored
-from barledger.schema import STORED_REPORT_COLUMNS
+from barledger.schema import DAILY_STORE_SCHEMA, STORED_REPORT_COLUMNS, STORED_REPORT_SCHEMA
 from barledger.session import RunScratch
 from barledger.sources.csv import scan_dates
 from barledger.sources.ledger import read_ledger, record_dates
-from barledger.sources.store import read_daily_store, read_report_store, write_dates
+from barledger.sources.store import read_daily_store, read_report_store, read_store, read_store_dates, write_dates
 
 
 @dataclass(frozen=True)
@@ -78,23 +78,25 @@ def compute_daily(spark: SparkSession, stores: Stores, dates: Sequence[dt.date])
 
 
 def _stored_closes(spark: SparkSession, stores: Stores, lo: dt.date | None, hi: dt.date) -> DataFrame | None:
-    """Closes dated in [lo, hi) from the daily store (rank 2) and report store (rank 1)."""
+    """Closes dated in [lo, hi) from the daily store (rank 2) and report store (rank 1).
 
-    def window(df: DataFrame) -> DataFrame:
-        cond = F.col("Date") < F.lit(hi)
-        if lo is not None:
-            cond = cond & (F.col("Date") >= F.lit(lo))
-        return df.where(cond)
+    With ``lo`` only the partitions of those days are listed and read.
+    """
+
+    def read(path: str, schema) -> DataFrame | None:
+        if lo is None:
+            df = read_store(spark, path, schema)
+            return None if df is None else df.where(F.col("Date") < F.lit(hi))
+        days = [lo + dt.timedelta(days=i) for i in range((hi - lo).days)]
+        return read_store_dates(spark, path, schema, days)
 
     parts = []
-    daily = read_daily_store(spark, stores.daily)
+    daily = read(stores.daily, DAILY_STORE_SCHEMA)
     if daily is not None:
-        parts.append(window(daily).select("ISIN", "Date", F.col("closing_price").alias("close"), F.lit(2).alias("rank")))
-    report = read_report_store(spark, stores.report)
+        parts.append(daily.select("ISIN", "Date", F.col("closing_price").alias("close"), F.lit(2).alias("rank")))
+    report = read(stores.report, STORED_REPORT_SCHEMA)
     if report is not None:
-        parts.append(
-            window(report).select("ISIN", "Date", F.col("closing_price_eur").alias("close"), F.lit(1).alias("rank"))
-        )
+        parts.append(report.select("ISIN", "Date", F.col("closing_price_eur").alias("close"), F.lit(1).alias("rank")))
     if not parts:
         return None
     union = parts[0]

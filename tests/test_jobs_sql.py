@@ -50,6 +50,7 @@ CASES = {
     "filter_from_date": jobs.FILTER_FROM_DATE_SQL,
     "project_report": jobs.PROJECT_REPORT_SQL,
     "sort_report": jobs.SORT_REPORT_SQL,
+    "report_export": jobs.REPORT_EXPORT_SQL,
 }
 
 
