@@ -18,6 +18,7 @@ import datetime as dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -194,24 +195,31 @@ def run_incremental(
     resume = outcome.resume_date
     lookback = resume - dt.timedelta(days=1)
     with RunScratch(spark, "incremental") as scratch:
-        # The daily rows feed the daily store, the seeds and the report; one
-        # written table keeps the CSV scan from running three times.
-        computed = scratch.materialize(
-            compute_daily(spark, stores, outcome.dates).where(F.col("Date") >= F.lit(lookback))
+        # The daily rows feed the daily store, the seeds and the report.
+        # Persisting them keeps the CSV scan from running three times; they
+        # are one row per instrument and day, and a lost block is recomputed
+        # from the delivered files, which do not change.
+        computed = (
+            compute_daily(spark, stores, outcome.dates)
+            .where(F.col("Date") >= F.lit(lookback))
+            .persist(StorageLevel.MEMORY_AND_DISK)
         )
-        current = computed.where(F.col("Date") >= F.lit(resume))
-        seeds = previous_close_seeds(
-            spark,
-            stores,
-            resume,
-            computed.where(F.col("Date") == F.lit(lookback)),
-            isins=current.select("ISIN").distinct(),
-        )
-        # Written before the store is touched, so the write never reads the
-        # partitions it replaces.
-        report = scratch.materialize(report_rows(current, seeds))
-        write_dates(current, stores.daily)
-        write_dates(report.select(*STORED_REPORT_COLUMNS), stores.report)
+        try:
+            current = computed.where(F.col("Date") >= F.lit(resume))
+            seeds = previous_close_seeds(
+                spark,
+                stores,
+                resume,
+                computed.where(F.col("Date") == F.lit(lookback)),
+                isins=current.select("ISIN").distinct(),
+            )
+            # Written before the store is touched, so the write never reads the
+            # partitions it replaces.
+            report = scratch.materialize(report_rows(current, seeds))
+            write_dates(current, stores.daily)
+            write_dates(report.select(*STORED_REPORT_COLUMNS), stores.report)
+        finally:
+            computed.unpersist()
         if on_report_written is not None:
             on_report_written(outcome)
     recorded = [d for d in outcome.dates if d >= resume]
