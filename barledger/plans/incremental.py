@@ -26,11 +26,11 @@ from barledger.operators.calendar import pending_dates, processed_dates
 from barledger.operators.clean import drop_incomplete
 from barledger.operators.daily import DAILY_COLUMNS, daily_aggregate, report_from_daily
 from barledger.operators.report import to_stored
-from barledger.schema import DAILY_STORE_SCHEMA, STORED_REPORT_COLUMNS, STORED_REPORT_SCHEMA
+from barledger.schema import STORED_REPORT_COLUMNS
 from barledger.session import RunScratch
 from barledger.sources.csv import scan_dates
 from barledger.sources.ledger import read_ledger, record_dates
-from barledger.sources.store import read_daily_store, read_report_store, read_store, read_store_dates, write_dates
+from barledger.sources.store import read_daily_store, read_report_store, write_dates
 
 
 @dataclass(frozen=True)
@@ -78,26 +78,23 @@ def compute_daily(spark: SparkSession, stores: Stores, dates: Sequence[dt.date])
     return daily_aggregate(drop_incomplete(bars)).select(*DAILY_COLUMNS)
 
 
-def _stored_closes(spark: SparkSession, stores: Stores, lo: dt.date | None, hi: dt.date) -> DataFrame | None:
-    """Closes dated in [lo, hi) from the daily store (rank 2) and report store (rank 1).
-
-    With ``lo`` only the partitions of those days are listed and read.
-    """
-
-    def read(path: str, schema) -> DataFrame | None:
-        if lo is None:
-            df = read_store(spark, path, schema)
-            return None if df is None else df.where(F.col("Date") < F.lit(hi))
-        days = [lo + dt.timedelta(days=i) for i in range((hi - lo).days)]
-        return read_store_dates(spark, path, schema, days)
-
+def _stored_closes(spark: SparkSession, stores: Stores, before: dt.date) -> DataFrame | None:
+    """Closes dated before ``before`` from the daily store (rank 2) and report store (rank 1)."""
     parts = []
-    daily = read(stores.daily, DAILY_STORE_SCHEMA)
+    daily = read_daily_store(spark, stores.daily)
     if daily is not None:
-        parts.append(daily.select("ISIN", "Date", F.col("closing_price").alias("close"), F.lit(2).alias("rank")))
-    report = read(stores.report, STORED_REPORT_SCHEMA)
+        parts.append(
+            daily.where(F.col("Date") < F.lit(before)).select(
+                "ISIN", "Date", F.col("closing_price").alias("close"), F.lit(2).alias("rank")
+            )
+        )
+    report = read_report_store(spark, stores.report)
     if report is not None:
-        parts.append(report.select("ISIN", "Date", F.col("closing_price_eur").alias("close"), F.lit(1).alias("rank")))
+        parts.append(
+            report.where(F.col("Date") < F.lit(before)).select(
+                "ISIN", "Date", F.col("closing_price_eur").alias("close"), F.lit(1).alias("rank")
+            )
+        )
     if not parts:
         return None
     union = parts[0]
@@ -106,55 +103,33 @@ def _stored_closes(spark: SparkSession, stores: Stores, lo: dt.date | None, hi:
     return union
 
 
-def _latest(closes: DataFrame) -> DataFrame:
-    # Latest date first, then the more exact source; one row per ISIN.
-    order = F.unix_date("Date").cast("bigint") * F.lit(4) + F.col("rank")
-    return closes.groupBy("ISIN").agg(
-        F.max_by("Date", order).alias("Date"), F.max_by("close", order).alias("closing_price")
-    )
-
-
 def previous_close_seeds(
-    spark: SparkSession,
-    stores: Stores,
-    before: dt.date,
-    candidates: DataFrame | None = None,
-    isins: DataFrame | None = None,
-    recent_days: int = 31,
+    spark: SparkSession, stores: Stores, before: dt.date, candidates: DataFrame | None = None
 ) -> DataFrame:
     """Per ISIN, the latest close dated before ``before``.
 
     Sources in order of preference for the same date: ``candidates``
     (freshly computed, unrounded), the daily store (unrounded) and the
     report store (rounded). The latest date wins; the preference only breaks
-    ties.
-
-    With ``isins`` (the instruments that need a seed), only the last
-    ``recent_days`` days of store partitions are read first; older
-    partitions are read only when some of those instruments found no close
-    there, so a daily run does not scan the whole stored history.
+    ties. The stores are read as three columns of the partitions before
+    ``before`` and reduced by a partial aggregate to one row per ISIN.
     """
-    empty = spark.createDataFrame([], "ISIN string, Date date, closing_price double")
-    fresh = None
+    parts = []
     if candidates is not None:
-        fresh = candidates.select("ISIN", "Date", F.col("closing_price").alias("close"), F.lit(3).alias("rank"))
-    lo = before - dt.timedelta(days=recent_days) if isins is not None else None
-    recent = _stored_closes(spark, stores, lo, before)
-    parts = [p for p in (fresh, recent) if p is not None]
+        parts.append(candidates.select("ISIN", "Date", F.col("closing_price").alias("close"), F.lit(3).alias("rank")))
+    stored = _stored_closes(spark, stores, before)
+    if stored is not None:
+        parts.append(stored)
     if not parts:
-        return empty
+        return spark.createDataFrame([], "ISIN string, Date date, closing_price double")
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    seeds = _latest(union)
-    if isins is None or recent is None:
-        return seeds
-    missing = isins.join(seeds.select("ISIN"), "ISIN", "left_anti")
-    if missing.limit(1).count() == 0:
-        return seeds
-    older = _stored_closes(spark, stores, None, lo)
-    older_seeds = _latest(older.join(missing, "ISIN", "left_semi"))
-    return seeds.unionByName(older_seeds)
+    # Latest date first, then the more exact source.
+    order = F.unix_date("Date").cast("bigint") * F.lit(4) + F.col("rank")
+    return union.groupBy("ISIN").agg(
+        F.max_by("Date", order).alias("Date"), F.max_by("close", order).alias("closing_price")
+    )
 
 
 def report_rows(daily_rows: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -206,13 +181,7 @@ def run_incremental(
         )
         try:
             current = computed.where(F.col("Date") >= F.lit(resume))
-            seeds = previous_close_seeds(
-                spark,
-                stores,
-                resume,
-                computed.where(F.col("Date") == F.lit(lookback)),
-                isins=current.select("ISIN").distinct(),
-            )
+            seeds = previous_close_seeds(spark, stores, resume, computed.where(F.col("Date") == F.lit(lookback)))
             # Written before the store is touched, so the write never reads the
             # partitions it replaces.
             report = scratch.materialize(report_rows(current, seeds))

@@ -23,26 +23,6 @@ def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).option("basePath", path).parquet(path).select(*names)
 
 
-def read_store_dates(spark: SparkSession, path: str, schema: T.StructType, dates) -> DataFrame | None:
-    """Only the given Date partitions of a store, listing just those folders.
-
-    Reading the whole store and filtering would first list every partition
-    of its history; a glob over the wanted ``Date=`` folders lists only
-    those. Dates without a partition are skipped.
-    """
-    if not fs.exists(spark, path):
-        return None
-    names = [f.name for f in schema.fields]
-    texts = sorted({d.isoformat() for d in dates})
-    empty = spark.createDataFrame([], schema).select(*names)
-    if not texts:
-        return empty
-    pattern = f"{path.rstrip('/')}/Date={{{','.join(texts)}}}"
-    if not fs.glob_matches(spark, pattern):
-        return empty
-    return spark.read.schema(schema).option("basePath", path).parquet(pattern).select(*names)
-
-
 def read_report_store(spark: SparkSession, path: str) -> DataFrame | None:
     return read_store(spark, path, STORED_REPORT_SCHEMA)
 

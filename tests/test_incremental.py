@@ -84,13 +84,8 @@ def test_upsert_is_idempotent(spark, stores):
     assert _stored(spark, stores) == EXPECTED
 
 
-def test_seeds_from_recent_partitions_equal_full_history(spark, stores):
+def test_seeds_prefer_latest_date_then_unrounded(spark, stores):
     incremental.run_incremental(spark, stores, D("2022-03-11"), D("2022-03-15"), STAMP)
-    isins = spark.createDataFrame([("A",), ("B",), ("C",)], "ISIN string")
-    full = incremental.previous_close_seeds(spark, stores, D("2022-03-15"))
-    # The one-day window before the 15th holds A and C; B's last close (the
-    # 11th) must come from the older partitions.
-    narrow = incremental.previous_close_seeds(spark, stores, D("2022-03-15"), isins=isins, recent_days=1)
-    got = sorted(map(tuple, narrow.collect()))
-    assert got == sorted(map(tuple, full.collect()))
-    assert ("B", D("2022-03-11"), 0.125) in got
+    got = sorted(map(tuple, incremental.previous_close_seeds(spark, stores, D("2022-03-15")).collect()))
+    # The daily store keeps B's unrounded 0.125 (the report holds 0.12).
+    assert got == [("A", D("2022-03-14"), 13.2), ("B", D("2022-03-11"), 0.125), ("C", D("2022-03-14"), 0.0)]
