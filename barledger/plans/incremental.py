@@ -27,6 +27,7 @@ from barledger.operators.clean import drop_incomplete
 from barledger.operators.daily import DAILY_COLUMNS, daily_aggregate, report_from_daily
 from barledger.operators.report import to_stored
 from barledger.schema import STORED_REPORT_COLUMNS
+from barledger.plans import last_close
 from barledger.session import RunScratch
 from barledger.sources.csv import scan_dates
 from barledger.sources.ledger import read_ledger, record_dates
@@ -43,6 +44,12 @@ class Stores:
     ledger: str
     sep: str = ","
     suffix: str = ".csv"
+    last_close: str | None = None
+
+    @property
+    def closes(self) -> str:
+        """The per-instrument latest-close table (beside the daily store by default)."""
+        return self.last_close or self.daily.rstrip("/") + "_last_close"
 
 
 @dataclass
@@ -103,6 +110,37 @@ def _stored_closes(spark: SparkSession, stores: Stores, before: dt.date) -> Data
     return union
 
 
+def _history(spark: SparkSession, stores: Stores):
+    def read() -> DataFrame:
+        closes = _stored_closes(spark, stores, dt.date.max)
+        if closes is None:
+            return spark.createDataFrame([], last_close.SCHEMA)
+        return closes
+    return read
+
+
+def _stored_latest(spark: SparkSession, stores: Stores, before: dt.date) -> DataFrame | None:
+    """Per ISIN, the latest stored close dated before ``before``.
+
+    From the latest-close table where it can be trusted: an instrument whose
+    latest stored row is before ``before`` needs nothing else. Only instruments
+    whose latest row lies on or after ``before`` (a rerun or a gap being
+    filled) read the stored history.
+    """
+    if not last_close.usable(spark, stores.closes):
+        stored = _stored_closes(spark, stores, before)
+        return None if stored is None else last_close.latest(stored)
+    table = last_close.read(spark, stores.closes)
+    settled = table.where(F.col("Date") < F.lit(before))
+    later = table.where(F.col("Date") >= F.lit(before)).select("ISIN")
+    if later.limit(1).count() == 0:
+        return settled
+    stored = _stored_closes(spark, stores, before)
+    if stored is None:
+        return settled
+    return settled.unionByName(last_close.latest(stored.join(later, "ISIN", "left_semi")))
+
+
 def previous_close_seeds(
     spark: SparkSession, stores: Stores, before: dt.date, candidates: DataFrame | None = None
 ) -> DataFrame:
@@ -111,13 +149,13 @@ def previous_close_seeds(
     Sources in order of preference for the same date: ``candidates``
     (freshly computed, unrounded), the daily store (unrounded) and the
     report store (rounded). The latest date wins; the preference only breaks
-    ties. The stores are read as three columns of the partitions before
-    ``before`` and reduced by a partial aggregate to one row per ISIN.
+    ties. Stored closes come from the latest-close table, so a daily run does
+    not scan the stored history.
     """
     parts = []
     if candidates is not None:
         parts.append(candidates.select("ISIN", "Date", F.col("closing_price").alias("close"), F.lit(3).alias("rank")))
-    stored = _stored_closes(spark, stores, before)
+    stored = _stored_latest(spark, stores, before)
     if stored is not None:
         parts.append(stored)
     if not parts:
@@ -125,10 +163,12 @@ def previous_close_seeds(
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    # Latest date first, then the more exact source.
-    order = F.unix_date("Date").cast("bigint") * F.lit(4) + F.col("rank")
-    return union.groupBy("ISIN").agg(
-        F.max_by("Date", order).alias("Date"), F.max_by("close", order).alias("closing_price")
+    return last_close.latest(union).select("ISIN", "Date", F.col("close").alias("closing_price"))
+
+
+def _written_closes(daily_rows: DataFrame, report: DataFrame) -> DataFrame:
+    return daily_rows.select("ISIN", "Date", F.col("closing_price").alias("close"), F.lit(2).alias("rank")).unionByName(
+        report.select("ISIN", "Date", F.col("closing_price_eur").alias("close"), F.lit(1).alias("rank"))
     )
 
 
@@ -185,8 +225,12 @@ def run_incremental(
             # Written before the store is touched, so the write never reads the
             # partitions it replaces.
             report = scratch.materialize(report_rows(current, seeds))
+            last_close.mark_pending(spark, stores.closes)
             write_dates(current, stores.daily)
             write_dates(report.select(*STORED_REPORT_COLUMNS), stores.report)
+            last_close.refresh(
+                spark, stores.closes, _written_closes(current, report), _history(spark, stores), scratch
+            )
         finally:
             computed.unpersist()
         if on_report_written is not None:
@@ -252,17 +296,21 @@ def _replace_dates(spark: SparkSession, stores: Stores, days, computed: DataFram
     else:
         history = spark.createDataFrame([], "ISIN string, Date date, closing_price double")
     result = scratch.materialize(report_rows(computed, history))
+    last_close.mark_pending(spark, stores.closes)
     write_dates(computed, stores.daily)
     write_dates(result.select(*STORED_REPORT_COLUMNS), stores.report)
+    last_close.refresh(spark, stores.closes, _written_closes(computed, result), _history(spark, stores), scratch)
 
 
-def upsert(spark: SparkSession, new_rows: DataFrame, report_path: str) -> None:
+def upsert(spark: SparkSession, new_rows: DataFrame, report_path: str, closes_path: str | None = None) -> None:
     """Merge stored-form rows into the report store by (ISIN, Date).
 
     Only the dates that ``new_rows`` touch are rewritten: their stored rows
     without a new row are kept, the others replaced. Repeating the merge
-    changes nothing. The merged rows are checkpointed before the write, so
-    the job never reads a partition while replacing it.
+    changes nothing. The merged rows are written to a run table before the
+    store write, so the job never reads a partition while replacing it.
+    Pass ``closes_path`` (``Stores.closes``) when incremental runs use this
+    store, so their latest-close table is marked for a rebuild.
     """
     new = new_rows.select(*STORED_REPORT_COLUMNS)
     stored = read_report_store(spark, report_path)
@@ -273,4 +321,7 @@ def upsert(spark: SparkSession, new_rows: DataFrame, report_path: str) -> None:
         kept = stored.join(touched, "Date", "left_semi").join(new.select("ISIN", "Date"), ["ISIN", "Date"], "left_anti")
         merged = new.unionByName(kept.select(*STORED_REPORT_COLUMNS))
     with RunScratch(spark, "upsert") as scratch:
-        write_dates(scratch.materialize(merged), report_path)
+        staged = scratch.materialize(merged)
+        if closes_path is not None:
+            last_close.mark_pending(spark, closes_path)
+        write_dates(staged, report_path)

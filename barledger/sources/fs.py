@@ -39,3 +39,9 @@ def delete_tree(spark: SparkSession, path: str) -> None:
     """Remove a folder tree; callers pass only folders their own run created."""
     fs, p = _fs_path(spark, path)
     fs.delete(p, True)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (replacing one that exists)."""
+    fs, p = _fs_path(spark, path)
+    fs.create(p, True).close()

@@ -89,3 +89,21 @@ def test_seeds_prefer_latest_date_then_unrounded(spark, stores):
     got = sorted(map(tuple, incremental.previous_close_seeds(spark, stores, D("2022-03-15")).collect()))
     # The daily store keeps B's unrounded 0.125 (the report holds 0.12).
     assert got == [("A", D("2022-03-14"), 13.2), ("B", D("2022-03-11"), 0.125), ("C", D("2022-03-14"), 0.0)]
+
+
+def test_last_close_table_follows_the_stores(spark, stores):
+    from barledger.plans import last_close
+
+    incremental.run_incremental(spark, stores, D("2022-03-11"), D("2022-03-13"), STAMP)
+    assert last_close.usable(spark, stores.closes)
+    table = {r["ISIN"]: (r["Date"], r["close"], r["rank"]) for r in last_close.read(spark, stores.closes).collect()}
+    assert table == {"A": (D("2022-03-11"), 11.0, 2), "B": (D("2022-03-11"), 0.125, 2)}
+    # An upsert into the report marks the table for a rebuild.
+    rows = read_report_store(spark, stores.report).where("ISIN = 'A'")
+    incremental.upsert(spark, spark.createDataFrame(rows.collect(), rows.schema), stores.report, stores.closes)
+    assert not last_close.usable(spark, stores.closes)
+    incremental.run_incremental(spark, stores, D("2022-03-11"), D("2022-03-15"), STAMP)
+    assert last_close.usable(spark, stores.closes)
+    assert _stored(spark, stores) == EXPECTED
+    got = sorted(map(tuple, last_close.read(spark, stores.closes).collect()))
+    assert got == [("A", D("2022-03-15"), 9.9, 2), ("B", D("2022-03-15"), 1.015, 2), ("C", D("2022-03-15"), 6.0, 2)]
