@@ -131,6 +131,9 @@ def _stored_latest(spark: SparkSession, stores: Stores, before: dt.date) -> Data
         stored = _stored_closes(spark, stores, before)
         return None if stored is None else last_close.latest(stored)
     table = last_close.read(spark, stores.closes)
+    last = last_close.through(spark, stores.closes)
+    if last is not None and last < before:
+        return table
     settled = table.where(F.col("Date") < F.lit(before))
     later = table.where(F.col("Date") >= F.lit(before)).select("ISIN")
     if later.limit(1).count() == 0:
@@ -225,11 +228,11 @@ def run_incremental(
             # Written before the store is touched, so the write never reads the
             # partitions it replaces.
             report = scratch.materialize(report_rows(current, seeds))
-            last_close.mark_pending(spark, stores.closes)
+            trusted = last_close.mark_pending(spark, stores.closes)
             write_dates(current, stores.daily)
             write_dates(report.select(*STORED_REPORT_COLUMNS), stores.report)
             last_close.refresh(
-                spark, stores.closes, _written_closes(current, report), _history(spark, stores), scratch
+                spark, stores.closes, _written_closes(current, report), resume, _history(spark, stores), scratch, trusted
             )
         finally:
             computed.unpersist()
@@ -296,10 +299,12 @@ def _replace_dates(spark: SparkSession, stores: Stores, days, computed: DataFram
     else:
         history = spark.createDataFrame([], "ISIN string, Date date, closing_price double")
     result = scratch.materialize(report_rows(computed, history))
-    last_close.mark_pending(spark, stores.closes)
+    trusted = last_close.mark_pending(spark, stores.closes)
     write_dates(computed, stores.daily)
     write_dates(result.select(*STORED_REPORT_COLUMNS), stores.report)
-    last_close.refresh(spark, stores.closes, _written_closes(computed, result), _history(spark, stores), scratch)
+    last_close.refresh(
+        spark, stores.closes, _written_closes(computed, result), days[0], _history(spark, stores), scratch, trusted
+    )
 
 
 def upsert(spark: SparkSession, new_rows: DataFrame, report_path: str, closes_path: str | None = None) -> None:

@@ -11,9 +11,10 @@ table that is missing or still marked (a writer failed in between) is not
 trusted: readers fall back to the stores and the next refresh rebuilds it.
 """
 
+import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +22,8 @@ from barledger.session import RunScratch
 from barledger.sources import fs
 
 PENDING = "_PENDING"
+# Marker whose name carries the latest Date in the table, e.g. _through_2024-09-10.
+THROUGH = "_through_"
 
 SCHEMA = T.StructType(
     [
@@ -48,44 +51,73 @@ def usable(spark: SparkSession, path: str) -> bool:
     return fs.exists(spark, f"{path}/_SUCCESS") and not fs.exists(spark, f"{path}/{PENDING}")
 
 
+def through(spark: SparkSession, path: str) -> dt.date | None:
+    """The latest Date in the table, from its marker; None when unknown."""
+    for name in fs.list_names(spark, path):
+        if name.startswith(THROUGH):
+            return dt.date.fromisoformat(name[len(THROUGH) :])
+    return None
+
+
 def read(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SCHEMA).parquet(path).select(*COLUMNS)
 
 
-def mark_pending(spark: SparkSession, path: str) -> None:
-    """Mark the table untrusted before the stores change."""
+def mark_pending(spark: SparkSession, path: str) -> bool:
+    """Mark the table untrusted before the stores change.
+
+    Returns whether the table could be trusted until now, which the writer
+    passes on to :func:`refresh`.
+    """
+    trusted = usable(spark, path)
     if fs.exists(spark, path):
         fs.touch(spark, f"{path}/{PENDING}")
+    return trusted
 
 
 def refresh(
     spark: SparkSession,
     path: str,
     written: DataFrame,
+    written_from: dt.date,
     history: Callable[[], DataFrame],
     scratch: RunScratch,
+    trusted: bool,
 ) -> None:
     """Bring the table in step with the stores after ``written`` replaced its dates.
 
-    ``written`` holds the rows just written (ISIN, Date, close, rank); their
-    dates were replaced whole. ``history()`` returns every stored close and
-    is read only for instruments whose latest row was on a replaced date and
-    is gone now, or when the table cannot be trusted.
+    ``written`` holds the rows just written (ISIN, Date, close, rank), all
+    dated on or after ``written_from``; their dates were replaced whole.
+    ``history()`` returns every stored close and is read only for
+    instruments whose latest row was on a replaced date and is gone now, or
+    when the table was not trusted before this writer marked it
+    (``trusted``, from :func:`mark_pending`). When the table ends before
+    ``written_from`` (a run moving forward) no old row can be on a replaced
+    date, and that check is skipped.
     """
-    if not usable(spark, path):
+    if not trusted:
         new = latest(history())
     else:
         old = read(spark, path)
-        replaced = written.select("Date").distinct()
-        kept = old.join(replaced, "Date", "left_anti")
-        lost = (
-            old.join(replaced, "Date", "left_semi")
-            .join(written.select("ISIN", "Date"), ["ISIN", "Date"], "left_anti")
-            .select("ISIN")
-        )
-        candidates = kept.unionByName(written.select(*COLUMNS))
-        if lost.limit(1).count() > 0:
-            candidates = candidates.unionByName(history().join(lost, "ISIN", "left_semi").select(*COLUMNS))
+        candidates = old.unionByName(written.select(*COLUMNS))
+        last = through(spark, path)
+        if last is None or last >= written_from:
+            replaced = written.select("Date").distinct()
+            kept = old.join(replaced, "Date", "left_anti")
+            lost = (
+                old.join(replaced, "Date", "left_semi")
+                .join(written.select("ISIN", "Date"), ["ISIN", "Date"], "left_anti")
+                .select("ISIN")
+            )
+            candidates = kept.unionByName(written.select(*COLUMNS))
+            if lost.limit(1).count() > 0:
+                candidates = candidates.unionByName(history().join(lost, "ISIN", "left_semi").select(*COLUMNS))
         new = latest(candidates)
-    # Written to a run table first: the overwrite must not read what it replaces.
-    scratch.materialize(new.select(*COLUMNS)).write.mode("overwrite").parquet(path)
+    # Written to a run table first: the overwrite must not read what it
+    # replaces. The latest Date is observed while that table is written.
+    seen = Observation("last_close")
+    staged = scratch.materialize(new.select(*COLUMNS).observe(seen, F.max("Date").alias("through")))
+    latest_date = seen.get.get("through")
+    staged.write.mode("overwrite").parquet(path)
+    if latest_date is not None:
+        fs.touch(spark, f"{path}/{THROUGH}{latest_date.isoformat()}")

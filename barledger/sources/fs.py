@@ -45,3 +45,11 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (replacing one that exists)."""
     fs, p = _fs_path(spark, path)
     fs.create(p, True).close()
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly inside a folder (empty if it is absent)."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(p)]
