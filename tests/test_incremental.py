@@ -107,3 +107,14 @@ def test_last_close_table_follows_the_stores(spark, stores):
     assert _stored(spark, stores) == EXPECTED
     got = sorted(map(tuple, last_close.read(spark, stores.closes).collect()))
     assert got == [("A", D("2022-03-15"), 9.9, 2), ("B", D("2022-03-15"), 1.015, 2), ("C", D("2022-03-15"), 6.0, 2)]
+
+
+def test_forward_run_reads_no_stored_history(spark, stores, monkeypatch):
+    incremental.run_incremental(spark, stores, D("2022-03-11"), D("2022-03-13"), STAMP)
+
+    def no_history(*args, **kwargs):
+        raise AssertionError("the stored history was read")
+
+    monkeypatch.setattr(incremental, "_stored_closes", no_history)
+    incremental.run_incremental(spark, stores, D("2022-03-11"), D("2022-03-15"), STAMP)
+    assert _stored(spark, stores) == EXPECTED
