@@ -14,5 +14,3 @@ Layout:
 * ``streaming`` - Structured Streaming jobs over landing folders.
 * ``jobs``      - ready-made jobs that take ``(spark, tables_dir)``.
 """
-
-__all__ = ["schema"]
