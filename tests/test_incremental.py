@@ -118,3 +118,13 @@ def test_forward_run_reads_no_stored_history(spark, stores, monkeypatch):
     monkeypatch.setattr(incremental, "_stored_closes", no_history)
     incremental.run_incremental(spark, stores, D("2022-03-11"), D("2022-03-15"), STAMP)
     assert _stored(spark, stores) == EXPECTED
+
+
+def test_run_reads_only_pending_folders(spark, stores):
+    from barledger.sources.csv import scan_dates
+
+    incremental.run_incremental(spark, stores, D("2022-03-11"), D("2022-03-13"), STAMP)
+    outcome = incremental.plan_dates(spark, stores, D("2022-03-11"), D("2022-03-15"))
+    files = scan_dates(spark, stores.source_root, outcome.dates).inputFiles()
+    folders = sorted({os.path.basename(os.path.dirname(f)) for f in files})
+    assert folders == ["2022-03-14", "2022-03-15"]
