@@ -20,6 +20,14 @@ DEFAULT_ROLES = {
 }
 
 
+def _checked_columns(df: DataFrame, columns: Sequence[str] | None) -> list[str]:
+    # The source columns a frame carries; a frame narrowed and renamed by
+    # select_source is checked on all of its columns.
+    if columns is not None:
+        return list(columns)
+    return [c for c in SOURCE_COLUMNS if c in df.columns] or list(df.columns)
+
+
 def _complete(df: DataFrame, columns: Sequence[str]) -> Column:
     types = dict((f.name, f.dataType) for f in df.schema.fields)
     cond = F.lit(True)
@@ -33,11 +41,11 @@ def drop_incomplete(df: DataFrame, columns: Sequence[str] | None = None) -> Data
 
     By default every source column is checked, even those a report never
     reads, so a bar with a missing Mnemonic is dropped. Run
-    :func:`select_source` first to narrow the check. Empty strings and texts
-    such as ``NA`` are values here; null tokens are resolved when files are read.
+    :func:`select_source` first to narrow the check to the selected columns.
+    Empty strings and texts such as ``NA`` are values here; null tokens are
+    resolved when files are read.
     """
-    cols = list(columns) if columns is not None else [c for c in SOURCE_COLUMNS if c in df.columns]
-    return df.where(_complete(df, cols))
+    return df.where(_complete(df, _checked_columns(df, columns)))
 
 
 def missing_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
@@ -45,7 +53,7 @@ def missing_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Colu
 
     Null when nothing is missing.
     """
-    cols = list(columns) if columns is not None else [c for c in SOURCE_COLUMNS if c in df.columns]
+    cols = _checked_columns(df, columns)
     types = dict((f.name, f.dataType) for f in df.schema.fields)
     names = F.concat_ws(",", *[F.when(is_missing(c, types[c]), F.lit(c)) for c in cols])
     return F.nullif(names, F.lit(""))

@@ -76,3 +76,14 @@ def test_zero_previous_close_gives_null(spark):
     df = spark.createDataFrame([(5.0, 0.0), (5.0, -0.0), (5.0, None), (0.0, 0.0), (6.0, 4.0)], "c double, p double")
     got = [r[0] for r in df.select(pct_change("c", "p")).collect()]
     assert got == [None, None, None, None, 50.0]
+
+
+def test_selected_columns_narrow_the_completeness_check(spark):
+    from barledger.operators.clean import drop_incomplete, select_source
+
+    bars = bars_frame(spark, GOLDEN_BARS)
+    # The 17:00 bar of A misses only Mnemonic, which select_source drops;
+    # D's NaN high price is still checked.
+    narrowed = drop_incomplete(select_source(bars))
+    assert narrowed.count() == len(GOLDEN_BARS) - 1
+    assert narrowed.columns[:2] == ["isin", "trade_date"]
