@@ -119,29 +119,29 @@ def _history(spark: SparkSession, stores: Stores):
     return read
 
 
-def _stored_latest(spark: SparkSession, stores: Stores, before: dt.date) -> DataFrame | None:
+def _stored_latest(spark: SparkSession, stores: Stores, before: dt.date) -> tuple[DataFrame | None, bool]:
     """Per ISIN, the latest stored close dated before ``before``.
 
     From the latest-close table where it can be trusted: an instrument whose
     latest stored row is before ``before`` needs nothing else. Only instruments
     whose latest row lies on or after ``before`` (a rerun or a gap being
-    filled) read the stored history.
+    filled) read the stored history. Also says whether the stores are read.
     """
     if not last_close.usable(spark, stores.closes):
         stored = _stored_closes(spark, stores, before)
-        return None if stored is None else last_close.latest(stored)
+        return (None if stored is None else last_close.latest(stored)), True
     table = last_close.read(spark, stores.closes)
     last = last_close.through(spark, stores.closes)
     if last is not None and last < before:
-        return table
+        return table, False
     settled = table.where(F.col("Date") < F.lit(before))
     later = table.where(F.col("Date") >= F.lit(before)).select("ISIN")
     if later.limit(1).count() == 0:
-        return settled
+        return settled, False
     stored = _stored_closes(spark, stores, before)
     if stored is None:
-        return settled
-    return settled.unionByName(last_close.latest(stored.join(later, "ISIN", "left_semi")))
+        return settled, False
+    return settled.unionByName(last_close.latest(stored.join(later, "ISIN", "left_semi"))), True
 
 
 def previous_close_seeds(
@@ -155,18 +155,25 @@ def previous_close_seeds(
     ties. Stored closes come from the latest-close table, so a daily run does
     not scan the stored history.
     """
+    return _seeds(spark, stores, before, candidates)[0]
+
+
+def _seeds(
+    spark: SparkSession, stores: Stores, before: dt.date, candidates: DataFrame | None
+) -> tuple[DataFrame, bool]:
     parts = []
     if candidates is not None:
         parts.append(candidates.select("ISIN", "Date", F.col("closing_price").alias("close"), F.lit(3).alias("rank")))
-    stored = _stored_latest(spark, stores, before)
+    stored, reads_stores = _stored_latest(spark, stores, before)
     if stored is not None:
         parts.append(stored)
     if not parts:
-        return spark.createDataFrame([], "ISIN string, Date date, closing_price double")
+        return spark.createDataFrame([], "ISIN string, Date date, closing_price double"), False
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    return last_close.latest(union).select("ISIN", "Date", F.col("close").alias("closing_price"))
+    seeds = last_close.latest(union).select("ISIN", "Date", F.col("close").alias("closing_price"))
+    return seeds, reads_stores
 
 
 def _written_closes(daily_rows: DataFrame, report: DataFrame) -> DataFrame:
@@ -222,12 +229,19 @@ def run_incremental(
             .where(F.col("Date") >= F.lit(lookback))
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
+        report = None
         try:
             current = computed.where(F.col("Date") >= F.lit(resume))
-            seeds = previous_close_seeds(spark, stores, resume, computed.where(F.col("Date") == F.lit(lookback)))
-            # Written before the store is touched, so the write never reads the
-            # partitions it replaces.
-            report = scratch.materialize(report_rows(current, seeds))
+            seeds, reads_stores = _seeds(spark, stores, resume, computed.where(F.col("Date") == F.lit(lookback)))
+            report = report_rows(current, seeds)
+            if reads_stores:
+                # Written before the store is touched, so the write never
+                # reads the partitions it replaces.
+                report = scratch.materialize(report)
+            else:
+                # Built from the new daily rows and the latest-close table
+                # only; the store write cannot feed back into it.
+                report = report.persist(StorageLevel.MEMORY_AND_DISK)
             trusted = last_close.mark_pending(spark, stores.closes)
             write_dates(current, stores.daily)
             write_dates(report.select(*STORED_REPORT_COLUMNS), stores.report)
@@ -236,6 +250,8 @@ def run_incremental(
             )
         finally:
             computed.unpersist()
+            if report is not None and report.is_cached:
+                report.unpersist()
         if on_report_written is not None:
             on_report_written(outcome)
     recorded = [d for d in outcome.dates if d >= resume]
