@@ -69,3 +69,20 @@ def test_sort_report_order(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.001")
     got = [(r["ISIN"], r["Date"]) for r in jobs.sort_report(spark, tables).collect()]
     assert got == sorted(got)
+
+
+@pytest.mark.parametrize(
+    "name", ["daily_report", "ledger_compact", "late_files", "shift_dates", "instrument_attributes", "pct_change"]
+)
+def test_results_do_not_depend_on_session_settings(spark, data_dir, name):
+    tables = os.path.join(data_dir, "sf0.001")
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.ansi.enabled", "spark.sql.session.timeZone")}
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        rows = collect(getattr(jobs, name)(spark, tables))
+    finally:
+        for key, value in saved.items():
+            spark.conf.set(key, value)
+    problem = diff(rows, duck_for(tables).execute(CASES[name]).fetchall())
+    assert problem is None, problem
