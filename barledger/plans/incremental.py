@@ -323,26 +323,53 @@ def _replace_dates(spark: SparkSession, stores: Stores, days, computed: DataFram
     )
 
 
-def upsert(spark: SparkSession, new_rows: DataFrame, report_path: str, closes_path: str | None = None) -> None:
+def upsert(
+    spark: SparkSession,
+    new_rows: DataFrame,
+    report_path: str,
+    closes_path: str | None = None,
+    daily_path: str | None = None,
+) -> None:
     """Merge stored-form rows into the report store by (ISIN, Date).
 
     Only the dates that ``new_rows`` touch are rewritten: their stored rows
     without a new row are kept, the others replaced. Repeating the merge
     changes nothing. The merged rows are written to a run table before the
     store write, so the job never reads a partition while replacing it.
-    Pass ``closes_path`` (``Stores.closes``) when incremental runs use this
-    store, so their latest-close table is marked for a rebuild.
+
+    When incremental runs use the same store, pass ``closes_path``
+    (``Stores.closes``) so their latest-close table is marked for a rebuild,
+    and ``daily_path`` (``Stores.daily``) so the daily store takes the new
+    values for the same keys; otherwise its older unrounded closes would be
+    preferred over the merged rows.
     """
     new = new_rows.select(*STORED_REPORT_COLUMNS)
-    stored = read_report_store(spark, report_path)
-    if stored is None:
-        merged = new
-    else:
-        touched = new.select("Date").distinct()
-        kept = stored.join(touched, "Date", "left_semi").join(new.select("ISIN", "Date"), ["ISIN", "Date"], "left_anti")
-        merged = new.unionByName(kept.select(*STORED_REPORT_COLUMNS))
     with RunScratch(spark, "upsert") as scratch:
-        staged = scratch.materialize(merged)
+        new = scratch.materialize(new)
+        staged = scratch.materialize(_merged(read_report_store(spark, report_path), new, STORED_REPORT_COLUMNS))
+        staged_daily = None
+        if daily_path is not None:
+            as_daily = new.select(
+                "ISIN",
+                "Date",
+                F.col("opening_price_eur").alias("opening_price"),
+                F.col("closing_price_eur").alias("closing_price"),
+                F.col("minimum_price_eur").alias("minimum_price"),
+                F.col("maximum_price_eur").alias("maximum_price"),
+                "daily_traded_volume",
+            )
+            staged_daily = scratch.materialize(_merged(read_daily_store(spark, daily_path), as_daily, DAILY_COLUMNS))
         if closes_path is not None:
             last_close.mark_pending(spark, closes_path)
+        if staged_daily is not None:
+            write_dates(staged_daily, daily_path)
         write_dates(staged, report_path)
+
+
+def _merged(stored: DataFrame | None, new: DataFrame, columns) -> DataFrame:
+    """``new`` plus the stored rows of the dates it touches that it does not replace."""
+    if stored is None:
+        return new.select(*columns)
+    touched = new.select("Date").distinct()
+    kept = stored.join(touched, "Date", "left_semi").join(new.select("ISIN", "Date"), ["ISIN", "Date"], "left_anti")
+    return new.select(*columns).unionByName(kept.select(*columns))

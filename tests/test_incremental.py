@@ -128,3 +128,19 @@ def test_run_reads_only_pending_folders(spark, stores):
     files = scan_dates(spark, stores.source_root, outcome.dates).inputFiles()
     folders = sorted({os.path.basename(os.path.dirname(f)) for f in files})
     assert folders == ["2022-03-14", "2022-03-15"]
+
+
+def test_upsert_reaches_the_daily_store(spark, stores):
+    from pyspark.sql import functions as F
+
+    incremental.run_incremental(spark, stores, D("2022-03-11"), D("2022-03-14"), STAMP)
+    changed = read_report_store(spark, stores.report).where("ISIN = 'A' AND Date = DATE'2022-03-14'")
+    changed = changed.withColumn("closing_price_eur", F.lit(9.9))
+    changed = spark.createDataFrame(changed.collect(), changed.schema)
+    incremental.upsert(spark, changed, stores.report, stores.closes, stores.daily)
+    seeds = {r["ISIN"]: r["closing_price"] for r in incremental.previous_close_seeds(spark, stores, D("2022-03-15")).collect()}
+    assert seeds["A"] == 9.9
+    # The next run recomputes its look-back day (the 14th) from the bars,
+    # and a freshly computed close wins over stored ones.
+    incremental.run_incremental(spark, stores, D("2022-03-11"), D("2022-03-15"), STAMP)
+    assert _stored(spark, stores)[("A", D("2022-03-15"))][-1] == -25.0
