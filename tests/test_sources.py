@@ -147,3 +147,13 @@ def test_ledger_append_creates_and_keeps_rows(spark, tmp_path):
         ("2024-09-05", "2025-01-01 06:00:00"),
     ]
     assert read_ledger(spark, path).where(F.col("source_date").isNull()).count() == 0
+
+
+def test_header_without_a_column_gives_nulls(spark, tmp_path):
+    r = str(tmp_path / "partial")
+    names = HEADER.split(",")
+    kept = [n for n in names if n != "NumberOfTrades"][::-1]
+    values = dict(zip(names, "DE0001,A,B,C,EUR,7,2024-09-02,08:00,1.5,2,1,1.25,10,3".split(",")))
+    write_text(f"{r}/2024-09-02/a.csv", ",".join(kept) + "\n" + ",".join(values[n] for n in kept) + "\n")
+    row = csv_source.read_bar_csv_by_header(spark, r, r).collect()[0]
+    assert row["NumberOfTrades"] is None and row["TradedVolume"] == 10 and row["ISIN"] == "DE0001"
