@@ -120,26 +120,32 @@ def forward_filled_closes(report: DataFrame, end) -> DataFrame:
     Per ISIN one row per Monday to Friday from its first report Date (or the
     next weekday) through ``end``. A day without a report row carries the
     close of the latest earlier report row, weekend rows included, and is
-    marked ``filled``. The window holds one row per day of one instrument.
+    marked ``filled``.
+
+    Spine days and report rows are stacked and ordered per instrument, so one
+    shuffle on ISIN serves both windows (the carried close and whether a day
+    has its own row); each window holds one row per day of one instrument.
     """
-    rows = report.select("ISIN", "Date", "closing_price_eur")
+    last_day = _date(end)
+    rows = report.select("ISIN", "Date", "closing_price_eur").withColumn("_row", F.lit(True))
     first = rows.groupBy("ISIN").agg(F.min("Date").alias("lo"))
     spine = (
-        first.select("ISIN", date_spine("lo", F.lit(_date(end))).alias("Date"))
+        first.select("ISIN", date_spine("lo", F.lit(last_day)).alias("Date"))
         .where(is_weekday("Date"))
-        .withColumn("_spine", F.lit(True))
+        .select("ISIN", "Date", F.lit(None).cast("double").alias("closing_price_eur"), F.lit(False).alias("_row"))
     )
-    both = spine.join(rows.withColumn("_row", F.lit(True)), ["ISIN", "Date"], "full_outer")
-    w = Window.partitionBy("ISIN").orderBy("Date").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        both.withColumn("_carried", F.last("closing_price_eur", ignorenulls=True).over(w))
-        .where(F.col("_spine"))
-        .select(
-            "ISIN",
-            "Date",
-            F.when(F.col("_row"), F.col("closing_price_eur"))
-            .otherwise(F.col("_carried"))
-            .alias("closing_price_eur"),
-            F.col("_row").isNull().alias("filled"),
-        )
+    by_day = Window.partitionBy("ISIN").orderBy("Date", "_row").rowsBetween(Window.unboundedPreceding, 0)
+    same_day = Window.partitionBy("ISIN", "Date")
+    both = (
+        rows.unionByName(spine)
+        .withColumn("_carried", F.last("closing_price_eur", ignorenulls=True).over(by_day))
+        .withColumn("_has_row", F.max("_row").over(same_day))
+    )
+    own = F.col("_row") & is_weekday("Date") & (F.col("Date") <= F.lit(last_day))
+    gap = ~F.col("_row") & ~F.col("_has_row")
+    return both.where(own | gap).select(
+        "ISIN",
+        "Date",
+        F.when(F.col("_row"), F.col("closing_price_eur")).otherwise(F.col("_carried")).alias("closing_price_eur"),
+        (~F.col("_row")).alias("filled"),
     )
