@@ -28,3 +28,23 @@ def test_deduplicated_bars_are_written_and_distinct(spark, data_dir, tmp_path):
     assert os.path.exists(out)
     key = [c for c in df.columns if c not in ("source_path", "landed_at")]
     assert df.count() == df.select(*key).distinct().count()
+
+
+def test_cross_file_pairs_from_sets_of_three(spark):
+    import datetime as dt
+
+    from barledger.operators.quality import cross_file_duplicates
+    from barledger.schema import BAR_SCHEMA
+
+    def bar(time, path, price=1.0):
+        # Made-up bar rows.
+        return ("DE0001", "A", "B", "ETF", "EUR", 1, dt.date(2024, 9, 2), time, price, price, price, float("nan"), 1, 1,
+                path, dt.datetime(2024, 9, 2, 18, 0))
+
+    rows = [
+        bar("08:00", "a.csv"), bar("08:00", "b.csv"), bar("08:00", "c.csv"), bar("08:00", "c.csv"),
+        bar("08:01", "a.csv"), bar("08:01", "b.csv"),
+        bar("08:02", "a.csv"), bar("08:02", "b.csv", price=2.0),
+    ]
+    got = sorted(map(tuple, cross_file_duplicates(spark.createDataFrame(rows, BAR_SCHEMA)).collect()))
+    assert got == [("a.csv", "b.csv", 2), ("a.csv", "c.csv", 1), ("b.csv", "c.csv", 1)]
