@@ -41,3 +41,15 @@ def test_late_file_alerts_once(spark, tmp_path):
     ingest.start_late_file_alerts(spark, f"{landing}/*", ledger, alerts, cp).awaitTermination()
     got = [tuple(r) for r in ingest.read_alerts(spark, alerts).collect()]
     assert got == [("2024-09-02/b.csv", dt.date(2024, 9, 2), dt.datetime(2024, 9, 5, 18, 0), dt.datetime(2024, 9, 3, 0, 0), 2)]
+
+
+def test_no_late_file_gives_no_alert(spark, tmp_path):
+    landing, alerts, cp = str(tmp_path / "landing"), str(tmp_path / "alerts"), str(tmp_path / "cp")
+    ledger = spark.createDataFrame([("2024-09-02", "2024-09-03 20:00:00")], LEDGER_SCHEMA)
+    base = ("DE0001", "A", "B", "ETF", "EUR", 1, dt.date(2024, 9, 2), "08:00", 1.0, 1.0, 1.0, 1.0, 1, 1)
+    on_time = [base + ("2024-09-02/a.csv", dt.datetime(2024, 9, 2, 18, 0))]
+    spark.createDataFrame(on_time, BAR_SCHEMA).coalesce(1).write.parquet(f"{landing}/w1")
+    ingest.start_late_file_alerts(spark, f"{landing}/*", ledger, alerts, cp).awaitTermination()
+    assert ingest.read_alerts(spark, alerts).count() == 0
+    assert ingest.read_alerts(spark, str(tmp_path / "never")).columns == ingest.ALERT_COLUMNS
+    assert ingest.read_ingested(spark, str(tmp_path / "nothing")).count() == 0
