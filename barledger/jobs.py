@@ -315,8 +315,9 @@ def deduplicated_bars(spark: SparkSession, tables_dir: str, out_dir: str | None
     the shared checkpoint folder) and read back from there.
     """
     out = out_dir or new_run_dir(spark, "deduplicated-bars")
-    bar_jobs.write_deduplicated(_bars(spark, tables_dir), out)
-    return spark.read.parquet(out)
+    bars = _bars(spark, tables_dir)
+    bar_jobs.write_deduplicated(bars, out)
+    return spark.read.schema(bars.schema).parquet(out)
 
 
 _SOURCE_LIST = 'ISIN, Mnemonic, SecurityDesc, SecurityType, Currency, SecurityID, "Date", "Time", StartPrice, MaxPrice, MinPrice, EndPrice, TradedVolume, NumberOfTrades'
@@ -648,7 +649,7 @@ def report_export(
     path = keyed_sink(rows, base, end, "%Y%m%d", fmt)
     if fmt == "csv":
         return spark.read.schema(STORED_REPORT_SCHEMA).option("header", True).option("escape", '"').csv(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(STORED_REPORT_SCHEMA).parquet(path)
 
 
 # Stored rows from 2024-09-02 through 2024-09-06.

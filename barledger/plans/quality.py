@@ -2,11 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barledger.operators.clean import deduplicate_bars, tag_completeness
 from barledger.schema import BAR_SCHEMA
 
 BAR_COLUMNS = [f.name for f in BAR_SCHEMA.fields]
+SPLIT_SCHEMA = T.StructType(
+    BAR_SCHEMA.fields
+    + [T.StructField("missing_columns", T.StringType()), T.StructField("status", T.StringType())]
+)
 
 
 def quarantine_split(bars: DataFrame, path: str) -> None:
@@ -24,13 +29,14 @@ def quarantine_split(bars: DataFrame, path: str) -> None:
 
 def read_clean(spark: SparkSession, path: str) -> DataFrame:
     """Complete bars of a split, as they came in."""
-    return spark.read.parquet(path).where(F.col("status") == "clean").select(*BAR_COLUMNS)
+    return spark.read.schema(SPLIT_SCHEMA).parquet(path).where(F.col("status") == "clean").select(*BAR_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """Incomplete bars of a split with the names of their missing columns."""
     return (
-        spark.read.parquet(path)
+        spark.read.schema(SPLIT_SCHEMA)
+        .parquet(path)
         .where(F.col("status") == "quarantine")
         .select(*BAR_COLUMNS, "missing_columns")
     )
