@@ -31,14 +31,14 @@ from pyspark.sql import functions as F
 from barledger.llm.storage import StagedTables
 from barledger.llm.suffix_grouping import suffix_array
 from barledger.llm.text_statistics import repeated
-from barledger.llm.words import SPACED, TextBlock, blocks, hash_spans, mix
+from barledger.llm.words import BLOCK_BYTES, SPACED, TextBlock, blocks, hash_spans, mix
 
 WINDOW = 100
 ANCHOR = 32
 #: Words that suffixes are sorted for at once, unless one anchor has more.
 SORTED_WORDS = 2500
-#: Words of text after which repeated windows are read off.
-READ_BYTES = 1 << 20
+#: Bytes of text after which repeated windows are read off.
+READ_BYTES = 1 << 18
 #: Stretches with a longer gap between word starts are sorted byte by byte.
 LONGEST_GAP = 32
 
@@ -49,7 +49,7 @@ _SPANS = "doc_id long, start long, end long"
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of windows with the same anchor: hashes of anchor and text, place and length."""
     low_bits = np.uint64((1 << 28) - 1)
-    for batch in blocks(batches):
+    for batch in blocks(batches, limit=BLOCK_BYTES // 2):
         block = TextBlock(batch.column("text"))
         data, bounds = block.data, block.bounds
         if len(data) < WINDOW:
@@ -158,7 +158,8 @@ class _Stretches:
         end = self.bounds[stretch + 1]
         earlier = np.searchsorted(suffixes, ordered) - 1
         room = ordered - np.maximum(suffixes[np.maximum(earlier, 0)] * (earlier >= 0), self.bounds[stretch])
-        text = self.data[np.minimum(ordered[:, None] + np.arange(WINDOW), len(self.data) - 1)]
+        padded = np.append(self.data, np.zeros(WINDOW, np.uint8))
+        text = np.lib.stride_tricks.sliding_window_view(padded, WINDOW)[ordered]
         documents = np.unique(self.doc, return_inverse=True)[1]
         context = np.zeros(len(ordered), np.uint64)
         found = []
