@@ -23,7 +23,7 @@ from barledger.llm.samples import held_out, labelled_texts
 from barledger.llm.words import LETTERS, TextBlock, Words, blocks, hash_spans
 
 #: Labelled documents of each class that a model is fitted on, at most.
-SAMPLE_PER_CLASS = 1500
+SAMPLE_PER_CLASS = 600
 FEATURES = 1 << 18
 _PREFIXES = (4, 5, 6)
 _RESULT = "doc_id long, score double, toxic_spans array<struct<start:long,end:long,probability:double>>"
