@@ -37,7 +37,7 @@ CAPACITY = 4096
 END_OF_DOCUMENT = 1
 #: Lengths above this share of a sequence are large.
 LARGE_SHARE = 1 / 8
-GROUPS = 40
+GROUPS = 250
 #: Words whose tokens a Python worker remembers: up to twice this number.
 REMEMBERED_WORDS = 300_000
 

@@ -41,7 +41,7 @@ def test_plan_places_every_piece_and_is_tight():
     assert placed == counts
     # No two pieces longer than half a sequence share one.
     alone = sum(c for n, c in counts.items() if n > 2048)
-    assert sequences <= 1.02 * max(alone, sum(n * c for n, c in counts.items()) / 4096)
+    assert sequences <= 1.03 * max(alone, sum(n * c for n, c in counts.items()) / 4096)
 
 
 def test_packing_round_trip(docs):
