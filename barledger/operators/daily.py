@@ -64,9 +64,10 @@ def with_previous_close(
 def attach_day_price(bars: DataFrame, which: str) -> DataFrame:
     """Attach the day's opening (``which='open'``) or closing price to each bar.
 
-    The daily price comes from an aggregate joined back on (ISIN, Date). A
-    window would have to move every bar of a hot instrument-day to one task;
-    the join lets adaptive execution split a skewed side.
+    The daily price comes from an aggregate joined back on instrument and day. A
+    window would have to move every bar of a hot instrument-day to one task. The
+    join key is one struct, so that the daily side gets a shuffle of its own;
+    only then can adaptive execution split a skewed side.
     """
     if which == "open":
         agg = F.min(F.struct("Time", "StartPrice")).getField("StartPrice").alias("opening_price")
@@ -75,7 +76,10 @@ def attach_day_price(bars: DataFrame, which: str) -> DataFrame:
     else:
         raise ValueError(f"which must be 'open' or 'close', not {which!r}")
     day_price = bars.groupBy(*DAY).agg(agg)
-    return bars.join(day_price, on=DAY, how="inner")
+    price = day_price.columns[-1]
+    keyed = day_price.select(F.struct(*DAY).alias("_day"), price)
+    joined = bars.join(keyed, F.struct(*[bars[c] for c in DAY]) == F.col("_day"))
+    return joined.select(*DAY, *[c for c in bars.columns if c not in DAY], price)
 
 
 def round_prices(df: DataFrame, columns) -> DataFrame:

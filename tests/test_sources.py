@@ -157,3 +157,11 @@ def test_header_without_a_column_gives_nulls(spark, tmp_path):
     write_text(f"{r}/2024-09-02/a.csv", ",".join(kept) + "\n" + ",".join(values[n] for n in kept) + "\n")
     row = csv_source.read_bar_csv_by_header(spark, r, r).collect()[0]
     assert row["NumberOfTrades"] is None and row["TradedVolume"] == 10 and row["ISIN"] == "DE0001"
+
+
+def test_header_bound_scan_names_a_file_without_known_header(spark, tmp_path):
+    # Made-up files; the second has a column that the schema does not know.
+    write_text(str(tmp_path / "2024-09-02" / "a.csv"), "ISIN,Time\nX1,08:00\n")
+    write_text(str(tmp_path / "2024-09-02" / "b.csv"), "ISIN,Clock\nX2,08:00\n")
+    with pytest.raises(Exception, match="No known header in .*b.csv"):
+        csv_source.read_bar_csv_by_header(spark, str(tmp_path), str(tmp_path)).collect()
