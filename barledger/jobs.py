@@ -19,7 +19,7 @@ from barledger.expected_sql import (
     nan,
     round2,
 )
-from barledger.operators import calendar, clean, daily, periods, profile, quality, report
+from barledger.operators import calendar, clean, daily, moves, periods, profile, quality, report
 from barledger.plans import quality as bar_jobs
 from barledger.session import new_run_dir
 from barledger.schema import PRICE_COLUMNS
@@ -48,7 +48,6 @@ def daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily.daily_report(_bars(spark, tables_dir))
 
 
-
 def daily_ohlc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unrounded open, close, low and high per instrument and day of clean bars."""
     d = daily.daily_aggregate(clean.drop_incomplete(_bars(spark, tables_dir)), volume=None)
@@ -135,6 +134,39 @@ FROM (SELECT *, lag(closing_price) OVER (PARTITION BY ISIN ORDER BY "Date") AS p
 """
 
 
+def unusual_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which an instrument moved far outside its own recent range."""
+    return moves.unusual_moves(pct_change(spark, tables_dir))
+
+
+# Changes over three sample deviations from the mean of the 20 before.
+UNUSUAL_MOVES_SQL = f"""
+SELECT ISIN, "Date", change_pct, mean_change, sd_change FROM (
+  SELECT *, avg(change_pct) OVER w AS mean_change, stddev_samp(change_pct) OVER w AS sd_change,
+         count(*) OVER w AS n, min(change_pct) OVER w < max(change_pct) OVER w AS varied
+  FROM ({PCT_CHANGE_SQL}) WHERE change_pct IS NOT NULL
+  WINDOW w AS (PARTITION BY ISIN ORDER BY "Date" ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING)
+) WHERE n = 20 AND varied AND abs(change_pct - mean_change) > 3 * sd_change
+"""
+
+
+def market_beta(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly each instrument's daily changes follow the whole market."""
+    return moves.market_beta(pct_change(spark, tables_dir))
+
+
+# Beta and correlation against the mean change of each day.
+MARKET_BETA_SQL = f"""
+WITH c AS (SELECT * FROM ({PCT_CHANGE_SQL}) WHERE change_pct IS NOT NULL),
+m AS (SELECT "Date", avg(change_pct) AS market FROM c GROUP BY 1)
+SELECT ISIN, count(*) AS days,
+       CASE WHEN min(market) < max(market) THEN covar_pop(change_pct, market) / var_pop(market) END AS beta,
+       CASE WHEN min(market) < max(market) AND min(change_pct) < max(change_pct)
+            THEN corr(change_pct, market) END AS correlation
+FROM c JOIN m USING ("Date") GROUP BY 1 HAVING count(*) >= 2
+"""
+
+
 def round_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every bar with its four prices rounded the way the report rounds."""
     bars = _bars(spark, tables_dir).select("ISIN", "Date", "Time", *PRICE_COLUMNS)
@@ -381,6 +413,22 @@ GROUP BY 1, 2
 """
 
 
+def volume_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Instrument-days whose reported volume counts repeated deliveries of a bar."""
+    return quality.volume_restatement(clean.drop_incomplete(_bars(spark, tables_dir)))
+
+
+# Daily volume with and without copies of clean bars, where they differ.
+VOLUME_RESTATEMENT_SQL = f"""
+SELECT a.ISIN, a."Date", a.v AS reported_volume, b.v AS restated_volume, a.n - b.n AS extra_bars
+FROM (SELECT ISIN, "Date", sum(TradedVolume)::BIGINT AS v, count(*) AS n
+      FROM ({CLEAN_BARS_SQL}) GROUP BY 1, 2) a
+JOIN (SELECT ISIN, "Date", sum(TradedVolume)::BIGINT AS v, count(*) AS n
+      FROM (SELECT DISTINCT {_SOURCE_LIST} FROM ({CLEAN_BARS_SQL})) GROUP BY 1, 2) b
+  ON a.ISIN = b.ISIN AND a."Date" = b."Date" WHERE a.v <> b.v
+"""
+
+
 def bar_price_sanity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bars whose prices contradict each other or are not positive."""
     return quality.bar_price_sanity(_bars(spark, tables_dir))

@@ -91,16 +91,17 @@ def shift_dates(df: DataFrame, column: str, fmt: str, days: int, default=None) -
 def instrument_gaps(bars: DataFrame, keys: Sequence[str] = ("ISIN",)) -> DataFrame:
     """Weekdays inside each instrument's history on which it has no bar.
 
-    The spine runs from the instrument's least to its greatest Date; weekends
-    are never gaps and no holiday list is applied. Both sides of the anti join
-    are at most one row per instrument and day.
+    The days between one trading day and the next are listed, so bars are read
+    once and nothing is joined. Weekends are never gaps; no holiday list is applied.
     """
     keys = list(keys)
     present = bars.select(*keys, "Date").distinct()
-    bounds = present.groupBy(*keys).agg(F.min("Date").alias("lo"), F.max("Date").alias("hi"))
-    spine = bounds.select(*keys, date_spine("lo", "hi").alias("Date")).where(is_weekday("Date"))
-    return spine.join(present, [*keys, "Date"], "left_anti").withColumnRenamed(
-        "Date", "missing_date"
+    following = F.lead("Date").over(Window.partitionBy(*keys).orderBy("Date"))
+    return (
+        present.withColumn("_next", following)
+        .where(F.date_diff("_next", "Date") > 1)
+        .select(*keys, date_spine(F.date_add("Date", 1), F.date_sub("_next", 1)).alias("missing_date"))
+        .where(is_weekday("missing_date"))
     )
 
 
@@ -122,30 +123,15 @@ def forward_filled_closes(report: DataFrame, end) -> DataFrame:
     close of the latest earlier report row, weekend rows included, and is
     marked ``filled``.
 
-    Spine days and report rows are stacked and ordered per instrument, so one
-    shuffle on ISIN serves both windows (the carried close and whether a day
-    has its own row); each window holds one row per day of one instrument.
+    Every report row fills the days up to the instrument's next row, so the
+    report is computed once and one window over its rows is enough.
     """
-    last_day = _date(end)
-    rows = report.select("ISIN", "Date", "closing_price_eur").withColumn("_row", F.lit(True))
-    first = rows.groupBy("ISIN").agg(F.min("Date").alias("lo"))
-    spine = (
-        first.select("ISIN", date_spine("lo", F.lit(last_day)).alias("Date"))
+    last_day = F.lit(_date(end))
+    following = F.lead("Date").over(Window.partitionBy("ISIN").orderBy("Date"))
+    return (
+        report.select("ISIN", F.col("Date").alias("_own"), "closing_price_eur", following.alias("_next"))
+        .withColumn("_until", F.least(F.date_sub("_next", 1), last_day))
+        .select("ISIN", date_spine("_own", "_until").alias("Date"), "closing_price_eur", "_own")
         .where(is_weekday("Date"))
-        .select("ISIN", "Date", F.lit(None).cast("double").alias("closing_price_eur"), F.lit(False).alias("_row"))
-    )
-    by_day = Window.partitionBy("ISIN").orderBy("Date", "_row").rowsBetween(Window.unboundedPreceding, 0)
-    same_day = Window.partitionBy("ISIN", "Date")
-    both = (
-        rows.unionByName(spine)
-        .withColumn("_carried", F.last("closing_price_eur", ignorenulls=True).over(by_day))
-        .withColumn("_has_row", F.max("_row").over(same_day))
-    )
-    own = F.col("_row") & is_weekday("Date") & (F.col("Date") <= F.lit(last_day))
-    gap = ~F.col("_row") & ~F.col("_has_row")
-    return both.where(own | gap).select(
-        "ISIN",
-        "Date",
-        F.when(F.col("_row"), F.col("closing_price_eur")).otherwise(F.col("_carried")).alias("closing_price_eur"),
-        (~F.col("_row")).alias("filled"),
+        .select("ISIN", "Date", "closing_price_eur", (F.col("Date") != F.col("_own")).alias("filled"))
     )

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barledger.operators.clean import drop_incomplete
@@ -110,21 +110,38 @@ def market_breadth(report: DataFrame, change: str = CHANGE) -> DataFrame:
     )
 
 
-def approx_change_quantiles(report: DataFrame, change: str = CHANGE, accuracy: int = 10000) -> DataFrame:
-    """Per day, approximate 10th, 50th and 90th percentiles of percent changes.
+def _day_quantiles(rows: DataFrame, value: str, count: str, levels: dict[str, float]) -> DataFrame:
+    """Per day, the values whose share of values at or below them is nearest to each level.
 
-    ``percentile_approx`` keeps a bounded sketch per day and returns values
-    that occur in the data; its rank error is about 1/accuracy.
+    Where repeated values leave none within 0.01 + 1/n of a level, the least value
+    whose share exceeds it is taken. Values are counted first, so a day costs as
+    many rows as it has distinct values, however often they repeat.
     """
-    q = F.percentile_approx(change, [0.1, 0.5, 0.9], accuracy)
-    return (
-        report.where(F.col(change).isNotNull())
-        .groupBy("Date")
-        .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
-        .select("Date", "n", F.col("_q")[0].alias("p10"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p90"))
+    day = Window.partitionBy("Date")
+    up_to = day.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    shares = (
+        rows.where(F.col(value).isNotNull())
+        .groupBy("Date", value)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select("Date", value, F.sum("_n").over(up_to).alias("_rank"), F.sum("_n").over(day).alias("_all"))
+    )
+
+    def chosen(level: float) -> Column:
+        off = F.abs(F.col("_rank") - level * F.col("_all"))
+        near = F.min(F.when(off <= 0.01 * F.col("_all") + 1, F.struct(off.alias("off"), F.col(value).alias("value"))))
+        above = F.min(F.when(F.col("_rank") > level * F.col("_all"), F.col(value)))
+        return F.coalesce(near["value"], above)
+
+    return shares.groupBy("Date").agg(
+        F.max("_all").cast("bigint").alias(count), *[chosen(level).alias(name) for name, level in levels.items()]
     )
 
 
+def approx_change_quantiles(report: DataFrame, change: str = CHANGE) -> DataFrame:
+    """Per day, the 10th, 50th and 90th percentiles of percent changes."""
+    return _day_quantiles(report, change, "n", {"p10": 0.1, "p50": 0.5, "p90": 0.9})
+
+
 def approx_daily_instruments(bars: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per day, an approximate distinct count of instruments (HyperLogLog++)."""
     return bars.groupBy("Date").agg(
@@ -132,17 +149,6 @@ def approx_daily_instruments(bars: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def approx_volume_quantiles(bars: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Per day, approximate median and 99th percentile of per-bar traded volume."""
-    q = F.percentile_approx("TradedVolume", [0.5, 0.99], accuracy)
-    return (
-        bars.where(F.col("TradedVolume").isNotNull())
-        .groupBy("Date")
-        .agg(F.count(F.lit(1)).alias("bars"), q.alias("_q"))
-        .select(
-            "Date",
-            "bars",
-            F.col("_q")[0].cast("bigint").alias("median_volume"),
-            F.col("_q")[1].cast("bigint").alias("p99_volume"),
-        )
-    )
+def approx_volume_quantiles(bars: DataFrame) -> DataFrame:
+    """Per day, the median and 99th percentile of per-bar traded volume."""
+    return _day_quantiles(bars, "TradedVolume", "bars", {"median_volume": 0.5, "p99_volume": 0.99})

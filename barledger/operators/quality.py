@@ -3,7 +3,7 @@
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barledger.functions.dates import folder_date, is_weekday, parse_date, parse_processing_time
@@ -19,9 +19,9 @@ def cross_file_duplicates(bars: DataFrame, columns: Sequence[str] | None = None)
     Rows are compared on the source columns (null matches null, NaN matches
     NaN). Each distinct row is reduced to the sorted set of files holding it
     (combined map-side, so a row copied many times costs one set entry per
-    file); rows found in one file only drop out. Pairs are then formed once
-    per distinct *set of files*, not per row, and weighted by how many rows
-    share that set, so the pair step is as small as the answer.
+    file); rows found in one file only drop out. Pairs are formed once per
+    distinct *set of files*, not per row, and weighted by how many rows share
+    that set. They are rows from the start: no value ever holds all pairs.
     """
     cols = list(columns) if columns is not None else list(SOURCE_COLUMNS)
     file_sets = (
@@ -31,27 +31,32 @@ def cross_file_duplicates(bars: DataFrame, columns: Sequence[str] | None = None)
         .groupBy("files")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    n = F.size("files")
-    pairs = file_sets.select(
-        F.explode(
-            F.flatten(
-                F.transform(
-                    F.sequence(F.lit(0), n - 2),
-                    lambda i: F.transform(
-                        F.sequence(i + 1, n - 1),
-                        lambda j: F.struct(
-                            F.element_at("files", i + 1).alias("file_a"),
-                            F.element_at("files", j + 1).alias("file_b"),
-                        ),
-                    ),
-                )
-            )
-        ).alias("pair"),
-        "rows",
+    firsts = file_sets.select("rows", "files", F.posexplode("files").alias("at", "file_a"))
+    others = F.slice("files", F.col("at") + 2, F.size("files"))
+    return (
+        firsts.select("file_a", F.explode(others).alias("file_b"), "rows")
+        .groupBy("file_a", "file_b")
+        .agg(F.sum("rows").cast("bigint").alias("shared_rows"))
+    )
+
+
+def volume_restatement(clean_bars: DataFrame) -> DataFrame:
+    """Instrument-days whose volume is inflated by repeated deliveries of a bar.
+
+    Bars equal in all source columns are copies, whatever file they came in.
+    Returns the volume as reported, the volume with each bar counted once and
+    the number of extra bars, where the two volumes differ.
+    """
+    counted = clean_bars.groupBy(*SOURCE_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    return (
+        counted.groupBy("ISIN", "Date")
+        .agg(
+            F.sum(F.col("TradedVolume") * F.col("_n")).cast("bigint").alias("reported_volume"),
+            F.sum("TradedVolume").cast("bigint").alias("restated_volume"),
+            F.sum(F.col("_n") - 1).cast("bigint").alias("extra_bars"),
+        )
+        .where("reported_volume <> restated_volume")
     )
-    return pairs.groupBy(
-        F.col("pair.file_a").alias("file_a"), F.col("pair.file_b").alias("file_b")
-    ).agg(F.sum("rows").cast("bigint").alias("shared_rows"))
 
 
 def _ok(*cols: str) -> Column:
@@ -137,11 +142,19 @@ def late_files(bars: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def late_dates_to_reprocess(bars: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Bar dates with rows in late files: distinct late files and their rows."""
-    late = late_files(bars, ledger).select("source_path")
-    per_file_date = bars.groupBy("source_path", "Date").agg(F.count(F.lit(1)).alias("n"))
+    """Bar dates with rows in late files: distinct late files and their rows.
+
+    Bars are read once and counted per file and date; a file's landing time is
+    the latest of its rows.
+    """
+    landed = F.max("landed_at").over(Window.partitionBy("source_path"))
     return (
-        per_file_date.join(late, "source_path", "left_semi")
+        bars.groupBy("source_path", "Date")
+        .agg(F.max("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("n"))
+        .withColumn("landed_at", landed)
+        .withColumn("folder_date", folder_date("source_path"))
+        .join(first_processing_times(ledger), "folder_date")
+        .where(F.col("landed_at") > F.col("first_processed_at"))
         .groupBy("Date")
         .agg(F.count(F.lit(1)).alias("late_files"), F.sum("n").cast("bigint").alias("late_rows"))
     )

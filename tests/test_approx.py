@@ -1,4 +1,4 @@
-"""Approximate per-day statistics stay within their stated error."""
+"""Per-day quantiles and distinct counts stay within their stated error."""
 
 import os
 
@@ -10,11 +10,11 @@ from barledger.schema import CHANGE
 
 
 def _rank_ok(values: np.ndarray, estimate: float, level: float) -> bool:
-    # With ties a value covers a range of ranks: from the share strictly
-    # below it to the share at or below it.
-    tolerance = 0.01 + 1 / len(values)
-    below, at_or_below = np.mean(values < estimate), np.mean(values <= estimate)
-    return estimate in values and below - tolerance <= level <= at_or_below + tolerance
+    # Repeated values can leave none near the level; then the next higher one counts.
+    found = np.unique(values)
+    shares = np.searchsorted(np.sort(values), found, side="right") / len(values)
+    near = found[np.abs(shares - level) <= 0.01 + 1 / len(values) + 1e-12]
+    return estimate in (near if len(near) else found[shares > level][:1])
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

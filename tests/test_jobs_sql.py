@@ -17,6 +17,9 @@ CASES = {
     "closing_price": jobs.CLOSING_PRICE_SQL,
     "previous_close": jobs.PREVIOUS_CLOSE_SQL,
     "pct_change": jobs.PCT_CHANGE_SQL,
+    "unusual_moves": jobs.UNUSUAL_MOVES_SQL,
+    "market_beta": jobs.MARKET_BETA_SQL,
+    "volume_restatement": jobs.VOLUME_RESTATEMENT_SQL,
     "round_numeric": jobs.ROUND_NUMERIC_SQL,
     "drop_incomplete": jobs.DROP_INCOMPLETE_SQL,
     "select_source": jobs.SELECT_SOURCE_SQL,

@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from barledger import jobs
 
 
@@ -19,3 +21,12 @@ def test_filter_prunes_report_columns(spark, data_dir):
     df = jobs.filter_from_date(spark, os.path.join(data_dir, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(Date,2024-08-26)" in plan
+
+
+@pytest.mark.parametrize(
+    "name", ["forward_filled_closes", "instrument_gaps", "instrument_resume_dates", "late_dates_to_reprocess"]
+)
+def test_bars_are_scanned_once(spark, data_dir, name):
+    df = getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("bars.parquet") == 1
