@@ -10,33 +10,48 @@ in the ledger. Three stores are involved, all given as paths:
 * ``ledger``: the append-only CSV ledger of processed dates.
 
 Writes are ordered daily -> report -> ledger. Each write replaces whole dates,
+also those that no longer have bars,
 so a run that fails before its ledger write leaves its dates pending and the
 rerun overwrites the same dates; a finished run makes a rerun a no-op.
 """
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barledger.operators.calendar import pending_dates, processed_dates
-from barledger.operators.clean import drop_incomplete
+from barledger.operators.clean import drop_incomplete, select_source
 from barledger.operators.daily import DAILY_COLUMNS, daily_aggregate, report_from_daily
 from barledger.operators.report import to_stored
-from barledger.schema import STORED_REPORT_COLUMNS
+from barledger.schema import SOURCE_SCHEMA, STORED_REPORT_COLUMNS
 from barledger.plans import last_close
 from barledger.session import RunScratch
 from barledger.sources.csv import scan_dates
 from barledger.sources.ledger import read_ledger, record_dates
-from barledger.sources.store import read_daily_store, read_report_store, write_dates
+from barledger.sources.store import (
+    emptied_dates,
+    read_daily_store,
+    read_report_store,
+    write_dates,
+    write_empty_dates,
+)
 
 
 @dataclass(frozen=True)
 class Stores:
-    """Locations a run reads and writes."""
+    """Locations a run reads and writes, and how its feed names things.
+
+    ``sep`` separates the fields of bar files and ledger. ``file_schema`` lists
+    the columns of the bar files. ``columns`` maps those that the report needs to
+    the names used here (ISIN, Date, Time, StartPrice, MinPrice, MaxPrice,
+    TradedVolume); a bar is then incomplete only if one of these is missing.
+    ``targets`` maps report columns to the names they have in the stored report.
+    """
 
     source_root: str
     report: str
@@ -45,6 +60,9 @@ class Stores:
     sep: str = ","
     suffix: str = ".csv"
     last_close: str | None = None
+    file_schema: T.StructType = field(default_factory=lambda: SOURCE_SCHEMA)
+    columns: Mapping[str, str] | None = None
+    targets: Mapping[str, str] | None = None
 
     @property
     def closes(self) -> str:
@@ -71,7 +89,7 @@ def plan_dates(spark: SparkSession, stores: Stores, first, end) -> RunOutcome:
     Only the pending days reach the driver: one row per calendar day of the
     run's range, a size set by the schedule and not by the data.
     """
-    ledger = read_ledger(spark, stores.ledger)
+    ledger = read_ledger(spark, stores.ledger, stores.sep)
     processed = processed_dates(ledger) if ledger is not None else None
     rows = pending_dates(spark, processed, _as_date(first), _as_date(end)).orderBy("source_date").collect()
     if not rows:
@@ -81,7 +99,11 @@ def plan_dates(spark: SparkSession, stores: Stores, first, end) -> RunOutcome:
 
 def compute_daily(spark: SparkSession, stores: Stores, dates: Sequence[dt.date]) -> DataFrame:
     """Unrounded daily aggregates of clean bars read from the dates' folders."""
-    bars = scan_dates(spark, stores.source_root, dates, sep=stores.sep, suffix=stores.suffix)
+    bars = scan_dates(
+        spark, stores.source_root, dates, sep=stores.sep, suffix=stores.suffix, schema=stores.file_schema
+    )
+    if stores.columns:
+        bars = select_source(bars, stores.columns)
     return daily_aggregate(drop_incomplete(bars)).select(*DAILY_COLUMNS)
 
 
@@ -95,7 +117,7 @@ def _stored_closes(spark: SparkSession, stores: Stores, before: dt.date) -> Data
                 "ISIN", "Date", F.col("closing_price").alias("close"), F.lit(2).alias("rank")
             )
         )
-    report = read_report_store(spark, stores.report)
+    report = read_report_store(spark, stores.report, stores.targets)
     if report is not None:
         parts.append(
             report.where(F.col("Date") < F.lit(before)).select(
@@ -195,6 +217,37 @@ def report_rows(daily_rows: DataFrame, seeds: DataFrame) -> DataFrame:
     return to_stored(report_from_daily(lagged))
 
 
+def _write_stores(
+    spark: SparkSession, stores: Stores, daily: DataFrame, report: DataFrame, days: Sequence[dt.date], scratch: RunScratch
+) -> None:
+    """Replace ``days``, and all other dates with new rows, in both stores and the latest closes.
+
+    Does nothing when there are no new rows and none to remove.
+    """
+    date_column = (stores.targets or {}).get("Date", "Date")
+    no_daily = emptied_dates(daily, stores.daily, days)
+    no_report = emptied_dates(daily, stores.report, days, date_column)
+    if not (no_daily or no_report) and daily.isEmpty():
+        return
+    report = report.select(*STORED_REPORT_COLUMNS)
+    trusted = last_close.mark_pending(spark, stores.closes)
+    write_empty_dates(daily, stores.daily, no_daily)
+    write_dates(daily, stores.daily)
+    targets = stores.targets or {}
+    write_empty_dates(
+        report.select(*[F.col(c).alias(c if c == "Date" else targets.get(c, c)) for c in report.columns]),
+        stores.report,
+        no_report,
+        date_column,
+    )
+    write_dates(report, stores.report, stores.targets)
+    # Closes of emptied dates may be the latest ones, so the table is built anew.
+    trusted = trusted and not (no_daily or no_report)
+    last_close.refresh(
+        spark, stores.closes, _written_closes(daily, report), days[0], _history(spark, stores), scratch, trusted
+    )
+
+
 def run_incremental(
     spark: SparkSession,
     stores: Stores,
@@ -211,7 +264,8 @@ def run_incremental(
     3. Aggregate clean bars per ISIN and Date; keep Dates from R-1 on.
     4. Previous close of each ISIN's first row: its computed R-1 close, else
        its latest stored close before R (daily store before report store).
-    5. Replace Dates >= R in the daily store and then in the report store.
+    5. Replace Dates >= R in the daily store and then in the report store;
+       stored dates through ``end`` without a bar are emptied.
     6. Record R through ``end`` in the ledger with ``run_stamp``.
     """
     outcome = plan_dates(spark, stores, first, end)
@@ -242,12 +296,7 @@ def run_incremental(
                 # Built from the new daily rows and the latest-close table
                 # only; the store write cannot feed back into it.
                 report = report.persist(StorageLevel.MEMORY_AND_DISK)
-            trusted = last_close.mark_pending(spark, stores.closes)
-            write_dates(current, stores.daily)
-            write_dates(report.select(*STORED_REPORT_COLUMNS), stores.report)
-            last_close.refresh(
-                spark, stores.closes, _written_closes(current, report), resume, _history(spark, stores), scratch, trusted
-            )
+            _write_stores(spark, stores, current, report, [d for d in outcome.dates if d >= resume], scratch)
         finally:
             computed.unpersist()
             if report is not None and report.is_cached:
@@ -255,7 +304,7 @@ def run_incremental(
         if on_report_written is not None:
             on_report_written(outcome)
     recorded = [d for d in outcome.dates if d >= resume]
-    record_dates(spark, stores.ledger, recorded, run_stamp)
+    record_dates(spark, stores.ledger, recorded, run_stamp, stores.sep)
     outcome.recorded = recorded
     return outcome
 
@@ -285,7 +334,7 @@ def backfill(spark: SparkSession, stores: Stores, dates: Sequence, run_stamp: dt
     with RunScratch(spark, "backfill") as scratch:
         computed = scratch.materialize(compute_daily(spark, stores, days).where(F.col("Date").isin(*listed)))
         _replace_dates(spark, stores, days, computed, scratch)
-    record_dates(spark, stores.ledger, days, run_stamp)
+    record_dates(spark, stores.ledger, days, run_stamp, stores.sep)
     return days
 
 
@@ -299,7 +348,7 @@ def _replace_dates(spark: SparkSession, stores: Stores, days, computed: DataFram
                 "ISIN", "Date", "closing_price", F.lit(2).alias("rank")
             )
         )
-    report = read_report_store(spark, stores.report)
+    report = read_report_store(spark, stores.report, stores.targets)
     if report is not None:
         kept.append(
             report.where(~F.col("Date").isin(*listed) & (F.col("Date") < F.lit(days[-1]))).select(
@@ -315,12 +364,7 @@ def _replace_dates(spark: SparkSession, stores: Stores, days, computed: DataFram
     else:
         history = spark.createDataFrame([], "ISIN string, Date date, closing_price double")
     result = scratch.materialize(report_rows(computed, history))
-    trusted = last_close.mark_pending(spark, stores.closes)
-    write_dates(computed, stores.daily)
-    write_dates(result.select(*STORED_REPORT_COLUMNS), stores.report)
-    last_close.refresh(
-        spark, stores.closes, _written_closes(computed, result), days[0], _history(spark, stores), scratch, trusted
-    )
+    _write_stores(spark, stores, computed, result, days, scratch)
 
 
 def upsert(

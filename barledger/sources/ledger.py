@@ -14,13 +14,14 @@ from barledger.schema import LEDGER_SCHEMA
 from barledger.sources import fs
 
 
-def read_ledger(spark: SparkSession, path: str) -> DataFrame | None:
+def read_ledger(spark: SparkSession, path: str, sep: str = ",") -> DataFrame | None:
     """The ledger's rows as text, or None when it does not exist yet (first run)."""
     if not fs.exists(spark, path):
         return None
     return (
         spark.read.schema(LEDGER_SCHEMA)
         .option("header", True)
+        .option("sep", sep)
         .option("mode", "FAILFAST")
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", "*.csv")
@@ -34,7 +35,7 @@ def ledger_rows(spark: SparkSession, dates: Iterable[dt.date], stamp: dt.datetim
     return spark.createDataFrame(texts, LEDGER_SCHEMA)
 
 
-def append_ledger(spark: SparkSession, path: str, rows: DataFrame) -> None:
+def append_ledger(spark: SparkSession, path: str, rows: DataFrame, sep: str = ",") -> None:
     """Append ledger rows as a new CSV file; creates the ledger if needed.
 
     Rows are one per processed day, so the appended file is small.
@@ -44,12 +45,15 @@ def append_ledger(spark: SparkSession, path: str, rows: DataFrame) -> None:
         .coalesce(1)
         .write.mode("append")
         .option("header", True)
+        .option("sep", sep)
         .csv(path)
     )
 
 
-def record_dates(spark: SparkSession, path: str, dates: Iterable[dt.date], stamp: dt.datetime) -> None:
+def record_dates(
+    spark: SparkSession, path: str, dates: Iterable[dt.date], stamp: dt.datetime, sep: str = ","
+) -> None:
     """Append one stamped row per date."""
-    append_ledger(spark, path, ledger_rows(spark, dates, stamp))
+    append_ledger(spark, path, ledger_rows(spark, dates, stamp), sep)
 
 

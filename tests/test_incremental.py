@@ -1,12 +1,15 @@
 """Incremental runs over the hand-made bars split into date folders."""
 
+import dataclasses
 import datetime as dt
 import os
+import shutil
 
 import pytest
+from pyspark.sql import types as T
 
 from barledger.plans import incremental
-from barledger.schema import SOURCE_COLUMNS
+from barledger.schema import SOURCE_COLUMNS, SOURCE_SCHEMA
 from barledger.sources.ledger import read_ledger
 from barledger.sources.sinks import csv_sink
 from barledger.sources.store import read_report_store
@@ -144,3 +147,47 @@ def test_upsert_reaches_the_daily_store(spark, stores):
     # and a freshly computed close wins over stored ones.
     incremental.run_incremental(spark, stores, D("2022-03-11"), D("2022-03-15"), STAMP)
     assert _stored(spark, stores)[("A", D("2022-03-15"))][-1] == -25.0
+
+
+def _without_bars(stores, tmp_path, day):
+    """The same feed after the bars of one day were withdrawn."""
+    root = str(tmp_path / "withdrawn")
+    shutil.copytree(stores.source_root, root, ignore=lambda folder, names: [n for n in names if n == day])
+    return dataclasses.replace(stores, source_root=root)
+
+
+def test_backfill_and_rerun_empty_dates_without_bars(spark, stores, tmp_path):
+    incremental.run_incremental(spark, stores, D("2022-03-11"), D("2022-03-15"), STAMP)
+    left = _without_bars(stores, tmp_path, "2022-03-15")
+    incremental.backfill(spark, left, [D("2022-03-15")], STAMP)
+    kept = {k: v for k, v in EXPECTED.items() if k[1] != D("2022-03-15")}
+    assert _stored(spark, stores) == kept
+    closes = {r["ISIN"]: r["Date"] for r in incremental.previous_close_seeds(spark, stores, D("2022-03-31")).collect()}
+    assert max(closes.values()) == D("2022-03-14")
+    # A run that covers the day again brings its rows back, another takes them away.
+    again = dataclasses.replace(stores, ledger=str(tmp_path / "ledger2"))
+    incremental.run_incremental(spark, again, D("2022-03-11"), D("2022-03-15"), STAMP)
+    assert _stored(spark, stores) == EXPECTED
+    again = dataclasses.replace(left, ledger=str(tmp_path / "ledger3"))
+    incremental.run_incremental(spark, again, D("2022-03-15"), D("2022-03-15"), STAMP)
+    assert _stored(spark, stores) == kept
+
+
+def test_feed_with_its_own_names_and_delimiter(spark, stores, tmp_path):
+    headers = {"ISIN": "instrument", "Date": "day", "Time": "minute", "StartPrice": "first",
+               "MinPrice": "low", "MaxPrice": "high", "TradedVolume": "units"}
+    targets = {"ISIN": "isin", "Date": "trade_date", "closing_price_eur": "close_eur"}
+    schema = T.StructType([T.StructField(headers.get(f.name, f.name), f.dataType) for f in SOURCE_SCHEMA.fields])
+    root = str(tmp_path / "feed")
+    bars = bars_frame(spark, [("A", "2022-03-11", "09:00", 1.5, 2.0, 1.0, 10, None), ("A", "2022-03-14", "09:00", 3.0, 3.0, 3.0, 5, "AAA")])
+    for day in ("2022-03-11", "2022-03-14"):
+        rows = bars.where(bars.Date == D(day)).select(*SOURCE_COLUMNS).toDF(*schema.names)
+        rows.write.option("header", True).option("sep", ";").csv(os.path.join(root, day))
+    feed = dataclasses.replace(stores, source_root=root, sep=";", file_schema=schema, columns={v: k for k, v in headers.items()}, targets=targets)
+    incremental.run_incremental(spark, feed, D("2022-03-11"), D("2022-03-11"), STAMP)
+    incremental.run_incremental(spark, feed, D("2022-03-11"), D("2022-03-14"), STAMP)
+    stored = spark.read.parquet(feed.report).select("isin", "trade_date", "close_eur", "change_prev_closing_pct")
+    # The first bar lacks a Mnemonic, which this feed does not need.
+    assert sorted(map(tuple, stored.collect())) == [("A", D("2022-03-11"), 1.5, None), ("A", D("2022-03-14"), 3.0, 100.0)]
+    lines = [r[0] for r in spark.read.text(feed.ledger).collect()]
+    assert "2022-03-11;2022-03-16 06:00:00" in lines
