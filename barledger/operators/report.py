@@ -54,16 +54,6 @@ def to_stored(report: DataFrame) -> DataFrame:
     return report.withColumnRenamed(CHANGE, CHANGE_STORED).select(*STORED_REPORT_COLUMNS)
 
 
-def merge_report(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Upsert ``new`` stored-form rows into ``stored`` by (ISIN, Date).
-
-    A key in both takes the new row entirely; other stored rows keep their
-    values (NaN and infinity included). The merge is per row, not per date.
-    """
-    kept = stored.join(new.select(*KEY), KEY, "left_anti")
-    return new.select(*STORED_REPORT_COLUMNS).unionByName(kept.select(*STORED_REPORT_COLUMNS))
-
-
 def _same(a: Column, b: Column) -> Column:
     # Null equals null, NaN equals NaN (Spark semantics) and a stored NaN
     # equals a computed null.

@@ -51,11 +51,6 @@ BAR_SCHEMA = T.StructType(
     ]
 )
 
-# A bar as read back from delivered files: no landing time is stored in them.
-SCANNED_SCHEMA = T.StructType(
-    SOURCE_SCHEMA.fields + [T.StructField("source_path", T.StringType())]
-)
-
 # Daily report as computed. The change column keeps the historical name with a
 # percent sign; the stored report uses CHANGE_STORED instead.
 CHANGE = "change_prev_closing_%"
@@ -107,8 +102,6 @@ LEDGER_SCHEMA = T.StructType(
         T.StructField("datetime_of_processing", T.StringType()),
     ]
 )
-LEDGER_DATE_FORMAT = "yyyy-MM-dd"
-LEDGER_STAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 # Text values that CSV readers conventionally treat as missing: the empty
 # field plus the default missing-value markers of common dataframe libraries.
