@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barledger.operators.calendar import pending_dates, processed_dates
+from barledger.operators.calendar import processed_dates
 from barledger.operators.clean import drop_incomplete, select_source
 from barledger.operators.daily import DAILY_COLUMNS, daily_aggregate, report_from_daily
 from barledger.operators.report import to_stored
@@ -86,15 +86,20 @@ def _as_date(value) -> dt.date:
 def plan_dates(spark: SparkSession, stores: Stores, first, end) -> RunOutcome:
     """The resume date and the days the next run must read.
 
-    Only the pending days reach the driver: one row per calendar day of the
-    run's range, a size set by the schedule and not by the data.
+    Only processed days of the run's range reach the driver: at most one row per
+    calendar day, a size set by the schedule and not by the data.
     """
+    first, end = _as_date(first), _as_date(end)
     ledger = read_ledger(spark, stores.ledger, stores.sep)
-    processed = processed_dates(ledger) if ledger is not None else None
-    rows = pending_dates(spark, processed, _as_date(first), _as_date(end)).orderBy("source_date").collect()
-    if not rows:
+    done = set()
+    if ledger is not None:
+        in_range = F.col("source_date").between(F.lit(first), F.lit(end))
+        done = {r["source_date"] for r in processed_dates(ledger).where(in_range).collect()}
+    days = [first + dt.timedelta(days=i) for i in range((end - first).days + 1)]
+    resume = next((d for d in days if d not in done), None)
+    if resume is None:
         return RunOutcome(None, [])
-    return RunOutcome(rows[0]["resume_date"], [r["source_date"] for r in rows])
+    return RunOutcome(resume, [resume - dt.timedelta(days=1), *[d for d in days if d >= resume]])
 
 
 def compute_daily(spark: SparkSession, stores: Stores, dates: Sequence[dt.date]) -> DataFrame:
@@ -207,16 +212,22 @@ def _written_closes(daily_rows: DataFrame, report: DataFrame) -> DataFrame:
 def report_rows(daily_rows: DataFrame, seeds: DataFrame) -> DataFrame:
     """Stored-form report rows of ``daily_rows`` with previous closes from ``seeds``.
 
-    The lag runs per ISIN over one row per day, seeds first.
+    The lag runs per ISIN over one row per day; of equal dates, the seed comes first.
     """
     seeded = daily_rows.select(*DAILY_COLUMNS).withColumn("_seed", F.lit(False)).unionByName(
         seeds.select("ISIN", "Date", "closing_price", F.lit(True).alias("_seed")), allowMissingColumns=True
     )
-    w = Window.partitionBy("ISIN").orderBy("Date")
+    w = Window.partitionBy("ISIN").orderBy("Date", F.desc("_seed"))
     lagged = seeded.withColumn("previous_closing_price", F.lag("closing_price").over(w)).where(~F.col("_seed"))
     return to_stored(report_from_daily(lagged))
 
 
+def named_for_store(report: DataFrame, targets: Mapping[str, str] | None) -> DataFrame:
+    """``report`` with the stored names of all columns but Date, which partitions the store."""
+    targets = targets or {}
+    return report.select(*[F.col(c).alias(c if c == "Date" else targets.get(c, c)) for c in report.columns])
+
+
 def _write_stores(
     spark: SparkSession, stores: Stores, daily: DataFrame, report: DataFrame, days: Sequence[dt.date], scratch: RunScratch
 ) -> None:
@@ -233,13 +244,7 @@ def _write_stores(
     trusted = last_close.mark_pending(spark, stores.closes)
     write_empty_dates(daily, stores.daily, no_daily)
     write_dates(daily, stores.daily)
-    targets = stores.targets or {}
-    write_empty_dates(
-        report.select(*[F.col(c).alias(c if c == "Date" else targets.get(c, c)) for c in report.columns]),
-        stores.report,
-        no_report,
-        date_column,
-    )
+    write_empty_dates(named_for_store(report, stores.targets), stores.report, no_report, date_column)
     write_dates(report, stores.report, stores.targets)
     # Closes of emptied dates may be the latest ones, so the table is built anew.
     trusted = trusted and not (no_daily or no_report)
@@ -309,15 +314,6 @@ def run_incremental(
     return outcome
 
 
-def run_catch_up(
-    spark: SparkSession, stores: Stores, first, end_dates: Sequence, stamp_of: Callable[[dt.date], dt.datetime]
-) -> list[RunOutcome]:
-    """Run the incremental job once per end date, in order, each on the state
-    the previous run left. State lives in the stores, so no lineage builds up
-    from one run to the next."""
-    return [run_incremental(spark, stores, first, e, stamp_of(_as_date(e))) for e in end_dates]
-
-
 def backfill(spark: SparkSession, stores: Stores, dates: Sequence, run_stamp: dt.datetime) -> list[dt.date]:
     """Recompute an explicit list of dates and replace just those dates.
 

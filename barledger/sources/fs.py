@@ -28,6 +28,12 @@ def glob_matches(spark: SparkSession, pattern: str) -> bool:
     return found is not None and len(found) > 0
 
 
+def parents_of(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders that hold the files matching a Hadoop glob pattern."""
+    fs, p = _fs_path(spark, pattern)
+    return [status.getPath().getParent().toString() for status in fs.globStatus(p) or []]
+
+
 def path_part(path: str) -> str:
     """The path component of a local path or URI, without a trailing slash."""
     parsed = urlparse(path)
