@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barledger.functions.numeric import is_missing
 from barledger.schema import SOURCE_COLUMNS
@@ -30,10 +31,14 @@ def _checked_columns(df: DataFrame, columns: Sequence[str] | None) -> list[str]:
 
 def _complete(df: DataFrame, columns: Sequence[str]) -> Column:
     types = dict((f.name, f.dataType) for f in df.schema.fields)
-    cond = F.lit(True)
+    # One SQL text is much faster to build than an expression for each column.
+    tests = ["true"]
     for c in columns:
-        cond = cond & ~is_missing(c, types[c])
-    return cond
+        name = "`" + c.replace("`", "``") + "`"
+        tests.append(f"{name} IS NOT NULL")
+        if isinstance(types[c], (T.DoubleType, T.FloatType)):
+            tests.append(f"NOT isnan({name})")
+    return F.expr(" AND ".join(tests))
 
 
 def drop_incomplete(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

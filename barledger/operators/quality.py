@@ -119,6 +119,13 @@ def first_processing_times(ledger: DataFrame) -> DataFrame:
     )
 
 
+def last_processing_times(ledger: DataFrame) -> DataFrame:
+    """Latest processing time per ledger date (``folder_date``, ``last_processed_at``)."""
+    return ledger.groupBy(parse_date("source_date").alias("folder_date")).agg(
+        F.max(parse_processing_time("datetime_of_processing")).alias("last_processed_at")
+    )
+
+
 def delivered_files(bars: DataFrame) -> DataFrame:
     """One row per delivered file: folder date, landing time and row count."""
     return bars.groupBy("source_path").agg(

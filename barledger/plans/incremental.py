@@ -329,12 +329,13 @@ def backfill(spark: SparkSession, stores: Stores, dates: Sequence, run_stamp: dt
     listed = [F.lit(d) for d in days]
     with RunScratch(spark, "backfill") as scratch:
         computed = scratch.materialize(compute_daily(spark, stores, days).where(F.col("Date").isin(*listed)))
-        _replace_dates(spark, stores, days, computed, scratch)
+        replace_dates(spark, stores, days, computed, scratch)
     record_dates(spark, stores.ledger, days, run_stamp, stores.sep)
     return days
 
 
-def _replace_dates(spark: SparkSession, stores: Stores, days, computed: DataFrame, scratch: RunScratch) -> None:
+def replace_dates(spark: SparkSession, stores: Stores, days, computed: DataFrame, scratch: RunScratch) -> None:
+    """Replace ``days`` in the stores by the daily rows ``computed``, with changes against the latest earlier row."""
     listed = [F.lit(d) for d in days]
     kept = []
     daily = read_daily_store(spark, stores.daily)

@@ -9,6 +9,7 @@ import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barledger.schema import LEDGER_SCHEMA
 from barledger.sources import fs
@@ -31,8 +32,11 @@ def read_ledger(spark: SparkSession, path: str, sep: str = ",") -> DataFrame | N
 
 def ledger_rows(spark: SparkSession, dates: Iterable[dt.date], stamp: dt.datetime) -> DataFrame:
     """Ledger rows for ``dates`` stamped ``yyyy-MM-dd HH:mm:ss``."""
-    texts = [(d.isoformat(), stamp.strftime("%Y-%m-%d %H:%M:%S")) for d in dates]
-    return spark.createDataFrame(texts, LEDGER_SCHEMA)
+    texts = F.array(*[F.lit(d.isoformat()) for d in dates]).cast("array<string>")
+    return spark.range(0, 1, 1, 1).select(
+        F.explode(texts).alias("source_date"),
+        F.lit(stamp.strftime("%Y-%m-%d %H:%M:%S")).alias("datetime_of_processing"),
+    )
 
 
 def append_ledger(spark: SparkSession, path: str, rows: DataFrame, sep: str = ",") -> None:
