@@ -2,8 +2,8 @@
 
 Each document becomes its set of hashed five-word shingles. The smallest value
 of the set under each of 128 hash functions is taken; four minima at a time form
-the key of one of 32 bands, and the two lowest bits of every minimum are packed
-into a signature of four longs. Documents that share a band key are candidates.
+the key of one of 32 bands, and two mixed bits of every minimum are packed into a
+signature of four longs. Documents that share a band key are candidates.
 Counting the bits in which two signatures differ, corrected for chance
 agreement, estimates their similarity; only pairs that may reach the threshold
 are confirmed on their full shingle sets.
@@ -87,7 +87,8 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), grouped.shape[:2]).copy()
         for k in range(BAND_ROWS):
             bands = mix(bands * np.uint64(31) + grouped[:, :, k])
-        packed = ((low & np.uint32(3)).astype(np.uint64).reshape(-1, 4, 32) << shifts).sum(axis=2, dtype=np.uint64)
+        # The low bits of a product depend on the low bits of its factors only, so they are mixed first.
+        packed = ((mix(grouped) & np.uint64(3)).reshape(-1, 4, 32) << shifts).sum(axis=2, dtype=np.uint64)
 
         def lists(values: np.ndarray) -> pa.Array:
             ends = np.arange(0, values.size + 1, values.shape[1], dtype=np.int32)

@@ -62,6 +62,16 @@ def test_near_duplicates_equal_brute_force(docs):
     assert {r.doc_id for r in drop_near_duplicates(docs).collect()} == {i for i in root if root[i] == i}
 
 
+def test_short_near_duplicates_are_linked(spark):
+    # Made-up texts of eight words, each followed by its first seven: they share 3 of 4 shingles.
+    texts = []
+    for i in range(10000):
+        words = [f"{i}{c}" for c in "abcdefgh"]
+        texts += [" ".join(words), " ".join(words[:7])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert near_duplicate_groups(docs).where("component_id <> doc_id - doc_id % 2").count() == 0
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     assert remove_repeated_text(none).count() == 0
