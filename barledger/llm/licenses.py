@@ -1,8 +1,8 @@
 """Licence statements in documents, found by templates with optional and replaceable parts.
 
 A template is the wording of a licence statement. ``[...]`` encloses words that
-may be missing, ``{n}`` stands for one to n words of any kind, such as a name;
-all other words are mandatory. Each template becomes an automaton over words. It
+may be missing, ``(a|b)`` wordings of which one is needed, ``{n}`` stands for one
+to n words of any kind, such as a name; all other words are mandatory. Each template becomes an automaton over words. It
 is started wherever its first two mandatory words occur, and accepts only if all
 mandatory wording follows exactly.
 """
@@ -21,18 +21,52 @@ from barledger.llm.words import LETTERS, TextBlock, Words, blocks, window_hashes
 #: Phrases whose every occurrence counts, with the label each gives.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
+_MIT = """
+permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files
+the (software|“software”) to deal in the software without restriction including without limitation the rights to use copy modify
+merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to
+do so subject to the following conditions
+[1] the above copyright notice and this permission notice [including the next paragraph] shall be included in all copies or
+substantial portions of the software
+[2] the software is provided (as is|“as is”) without warranty of any kind express or implied including but not limited to the
+warranties of merchantability fitness for a particular purpose and (noninfringement|non infringement) in no event shall {20} be
+liable for any claim damages or other liability whether in an action of contract tort or otherwise arising from out of or in
+connection with the software or the use or other dealings in the software
+"""
+_BSD = """
+redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions
+are met
+[1|a|i] redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer
+[2|b|ii] redistributions in binary form must reproduce the above copyright notice this list of conditions and the following
+disclaimer in the documentation and or other materials provided with the distribution
+[[3|c|iii] all advertising materials mentioning features or use of this software must display the following (acknowledgement|acknowledgment) {40}]
+[[3|4|c|d|iii|iv] (neither the name of {20} nor the names of (its|their|any) contributors may|the (name|names) of {20} may not) be used
+to endorse or promote products derived from this software without specific prior written permission]
+this software is provided by {20} (as is|“as is”) and any express or implied warranties including but not limited to the implied
+warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall {20} be liable for any direct
+indirect incidental special exemplary or consequential damages including but not limited to procurement of substitute goods or
+services loss of use data or profits or business interruption however caused and on any theory of liability whether in contract
+strict liability or tort including negligence or otherwise arising in any way out of the use of this software even if advised of
+the possibility of such damage
+"""
+#: The notice that the GNU licences recommend for every file; the version follows or precedes the name.
+_GPL = (
+    "redistribute {4} and or modify {4} under the terms [and conditions] of (version %d of the gnu general public license"
+    "|the gnu general public license [as published by the free software foundation [inc]] [either] version %d)"
+)
+
 #: Statements of common licences. Case and punctuation do not matter.
 TEMPLATES = {
     "apache-2.0": ["licensed under the apache license [version] 2 0", "spdx license identifier apache 2 0"],
     "mit": [
         "released under the [terms of the] mit license",
         "licensed under the [terms of the] mit license",
-        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files",
+        _MIT,
         "spdx license identifier mit",
     ],
-    "bsd": ["redistribution and use in source and binary forms with or without modification are permitted", "licensed under the [{2}] bsd license"],
-    "gpl-3.0": ["licensed under the [terms of the] gnu general public license [as published by the free software foundation] [either] version 3"],
-    "gpl-2.0": ["licensed under the [terms of the] gnu general public license [as published by the free software foundation] [either] version 2"],
+    "bsd": [_BSD, "licensed under the [{2}] bsd license"],
+    "gpl-3.0": ["licensed under the [terms of the] gnu general public license [as published by the free software foundation] [either] version 3", _GPL % (3, 3)],
+    "gpl-2.0": ["licensed under the [terms of the] gnu general public license [as published by the free software foundation] [either] version 2", _GPL % (2, 2)],
     "cc-by-4.0": ["licensed under [a] [the] cc by 4 0", "licensed under a creative commons attribution 4 0 [international] license"],
     "cc-by-nc-4.0": ["licensed under [a] [the] cc by nc 4 0", "licensed under a creative commons attribution noncommercial 4 0 [international] license"],
     "cc-by-sa-4.0": ["licensed under [a] [the] cc by sa 4 0", "licensed under a creative commons attribution sharealike 4 0 [international] license"],
@@ -48,14 +82,21 @@ class TemplateAutomaton:
     """States are positions in the template; a step reads one word."""
 
     def __init__(self, template: str):
-        self.words: list[int | None] = []  # None reads any word
+        self.words: list[int | None] = []  # None reads any word, -1 reads no word
         self.jumps: list[list[int]] = [[]]  # states reachable without reading
-        opened: list[int] = []
-        for part in re.findall(r"\{\d+\}|\[|\]|[^\s\[\]{}]+", template):
-            if part == "[":
-                opened.append(len(self.words))
-            elif part == "]":
-                self.jumps[opened.pop()].append(len(self.words))
+        opened: list[tuple[int, list[int]]] = []  # where a group starts, and where its wordings end
+        for part in re.findall(r"\{\d+\}|[\[\]()|]|[^\s\[\](){}|]+", template):
+            if part in "[(":
+                opened.append((len(self.words), []))
+            elif part == "|":
+                first, ends = opened[-1]
+                ends.append(len(self.words))
+                self._add(-1)
+                self.jumps[first].append(len(self.words))
+            elif part in "])":
+                first, ends = opened.pop()
+                for state in [first, *ends] if part == "]" else ends:
+                    self.jumps[state].append(len(self.words))
             elif part[0] == "{":
                 first = len(self.words)
                 for _ in range(int(part[1:-1])):
@@ -113,7 +154,7 @@ class LicenseScanner:
         pairs = window_hashes(hashes, 2)
         rows = words.rows()
         for label, automaton in self.automata:
-            second = {w for s in automaton._closed({1}) if s < len(automaton.words) for w in [automaton.words[s]]}
+            second = {w for s in automaton._closed({1}) if s < len(automaton.words) for w in [automaton.words[s]] if w != -1}
             if None in second:
                 at = np.flatnonzero(hashes == np.uint64(automaton.words[0]))
             else:
