@@ -2,7 +2,8 @@
 
 Items (words, lines or page blocks) of many sequences stand one after another.
 Each item has a row of feature numbers; the sum of their weights is the item's
-score for label 1 over label 0. Long and short sequences cost the same: the
+score for label 1 over label 0. Items with different numbers of features have
+them in ``FeatureLists`` instead of a matrix. Long and short sequences cost the same: the
 chain is cut into equal lanes that are advanced together, and an item that
 starts a sequence forgets what came before it.
 """
@@ -59,6 +60,17 @@ def _scan(steps: np.ndarray, join: np.ufunc) -> tuple[np.ndarray, np.ndarray]:
     return order(forward), order(backward)
 
 
+@dataclass
+class FeatureLists:
+    """Item i has the feature numbers ``numbers[bounds[i]:bounds[i + 1]]``, at least one."""
+
+    numbers: np.ndarray
+    bounds: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.bounds) - 1
+
+
 @dataclass
 class ChainModel:
     """Weights of features, of label pairs and of the first label."""
@@ -67,15 +79,19 @@ class ChainModel:
     pairs: np.ndarray
     first: np.ndarray
 
-    def _steps(self, features: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        score = np.clip(self.weights[features].sum(axis=1), -30, 30)
+    def _steps(self, features: np.ndarray | FeatureLists, starts: np.ndarray) -> np.ndarray:
+        if isinstance(features, FeatureLists):
+            score = np.add.reduceat(self.weights[features.numbers], features.bounds[:-1])
+        else:
+            score = self.weights[features].sum(axis=1)
+        score = np.clip(score, -30, 30)
         steps = np.broadcast_to(self.pairs, (len(score), 2, 2)).copy()
         steps[starts] = self.first
         steps[:, :, 1] += score[:, None]
         steps -= steps.max(axis=(1, 2), keepdims=True)
         return np.exp(steps)
 
-    def marginals(self, features: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    def marginals(self, features: np.ndarray | FeatureLists, starts: np.ndarray) -> np.ndarray:
         """Probability of label 1 for every item; ``starts`` lists first items."""
         if not len(features):
             return np.zeros(0)
@@ -83,7 +99,7 @@ class ChainModel:
         both = forward * backward
         return both[:, 1] / both.sum(axis=1)
 
-    def best_path(self, features: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    def best_path(self, features: np.ndarray | FeatureLists, starts: np.ndarray) -> np.ndarray:
         """Viterbi labels: for every item, the label of the best whole path."""
         if not len(features):
             return np.zeros(0, bool)
@@ -93,7 +109,7 @@ class ChainModel:
 
 
 def fit(
-    features: np.ndarray, starts: np.ndarray, labels: np.ndarray, size: int,
+    features: np.ndarray | FeatureLists, starts: np.ndarray, labels: np.ndarray, size: int,
     rounds: int = 80, rate: float = 0.3, decay: float = 1e-5,
 ) -> ChainModel:
     """Maximum-likelihood weights by full-batch gradient steps (Adam).
@@ -106,6 +122,10 @@ def fit(
     if not n:
         return model
     labels = labels.astype(np.int64)
+    if isinstance(features, FeatureLists):
+        numbers, widths = features.numbers, np.diff(features.bounds)
+    else:
+        numbers, widths = features.reshape(-1), features.shape[1]
     inner = np.ones(n, bool)
     inner[starts] = False
     t = np.flatnonzero(inner)
@@ -120,10 +140,10 @@ def fit(
         p = both / both.sum(axis=1, keepdims=True)
         pair = forward[t - 1][:, :, None] * steps[t] * backward[t][:, None, :]
         pair /= pair.sum(axis=(1, 2), keepdims=True)
-        short = np.repeat(labels - p[:, 1], features.shape[1])
+        short = np.repeat(labels - p[:, 1], widths)
         gradient = np.concatenate(
             [
-                np.bincount(features.reshape(-1), weights=short, minlength=size),
+                np.bincount(numbers, weights=short, minlength=size),
                 (seen_pairs - pair.sum(axis=0)).reshape(-1),
                 seen_first - p[starts].sum(axis=0),
             ]

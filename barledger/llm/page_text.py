@@ -12,17 +12,18 @@ import re
 import zlib
 from collections.abc import Iterator
 from html import unescape
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from barledger.llm.crf import ChainModel, fit
+from barledger.llm.crf import ChainModel, FeatureLists, fit
 from barledger.llm.page_layouts import labelled_pages
 from barledger.llm.words import blocks
 
-FEATURES = 1 << 13
-_WIDTH = 24  # features of a block; unused places hold number 0
+#: So many that the numbers of unknown class names hardly ever meet those of learned ones.
+FEATURES = 1 << 18
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*(?:>|\Z)|<[a-zA-Z][^<>]*\Z""", re.S)
 _NAMES = re.compile(r"""(?:\bclass|\bid|\brole)\s*=\s*("[^"]*"|'[^']*'|[^\s>"']+)""", re.I)
@@ -39,7 +40,7 @@ _CLOSED_BY_OPENING = {"p": frozenset(["p"]), "li": frozenset(["li"]), "td": froz
 
 
 def _number(name: str) -> int:
-    return 1 + zlib.crc32(name.encode()) % (FEATURES - 1)
+    return zlib.crc32(name.encode()) % FEATURES
 
 
 def page_blocks(html: str) -> list[tuple[str, list[int], bool]]:
@@ -64,7 +65,7 @@ def page_blocks(html: str) -> list[tuple[str, list[int], bool]]:
                 "any",
             ]
             near = dict.fromkeys(f for _, features, _ in around for f in features)
-            numbers = [_number(s) for s in shape] + list(near)[-(_WIDTH - len(shape)) :]
+            numbers = [*map(_number, shape), *near]
             found.append((text, numbers, any(marked for _, _, marked in around)))
         linked = 0
 
@@ -110,11 +111,11 @@ def page_blocks(html: str) -> list[tuple[str, list[int], bool]]:
     return found
 
 
-def _arrays(pages: list[list[tuple[str, list[int], bool]]]) -> tuple[np.ndarray, np.ndarray]:
+def _arrays(pages: list[list[tuple[str, list[int], bool]]]) -> tuple[FeatureLists, np.ndarray]:
     """Feature numbers of all blocks, and the first block of every page that has any."""
-    features = np.zeros((sum(map(len, pages)), _WIDTH), np.int64)
-    for i, (_, numbers, _) in enumerate(b for page in pages for b in page):
-        features[i, : len(numbers)] = numbers
+    lists = [numbers for page in pages for _, numbers, _ in page]
+    bounds = np.cumsum([0, *map(len, lists)])
+    features = FeatureLists(np.fromiter(chain.from_iterable(lists), np.int64, bounds[-1]), bounds)
     sizes = np.array([len(page) for page in pages if page], np.int64)
     return features, np.cumsum(sizes) - sizes
 

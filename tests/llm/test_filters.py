@@ -140,3 +140,15 @@ def test_page_text(spark):
     rows = {r.page_id: r for r in extract_main_text(pages).collect()}
     assert rows[1].text == "Head & line\n\nFirst part.\n\nSecond part of this text."
     assert (rows[1].n_chars, rows[2].text, rows[3].n_chars) == (len(rows[1].text), "", 0)
+
+
+def test_page_text_under_many_class_names(spark):
+    # A made-up page whose sections each hold a wrapper with 26 class words.
+    wrapper = f"<div class='{' '.join(c * 3 for c in 'abcdefghijklmnopqrstuvwxyz')}'>"
+    text = "This sentence is as long as any other of the page and says nothing."
+    html = "".join(
+        f"<{tag}>{wrapper}<p>{kind} {text}</p></div></{tag.split()[0]}>"
+        for tag, kind in [("article", "Story."), ("section class=comments", "Reader."), ("footer", "Legal.")]
+    )
+    pages = spark.createDataFrame([(1, "u", html)], "page_id long, url string, html string")
+    assert extract_main_text(pages).first().text == f"Story. {text}"
