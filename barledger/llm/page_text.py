@@ -29,11 +29,16 @@ _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*
 _NAMES = re.compile(r"""(?:\bclass|\bid|\brole)\s*=\s*("[^"]*"|'[^']*'|[^\s>"']+)""", re.I)
 _WORD = re.compile(r"[a-z]+")
 #: Elements whose content is no text of the page.
-_SKIPPED = frozenset("script style title textarea select noscript template iframe svg math object button head".split())
+_SKIPPED = frozenset("script style title textarea select noscript template iframe svg annotation annotation-xml object button head".split())
+#: Of these, the ones that ``/>`` closes.
+_SELF_CLOSING = frozenset("svg annotation annotation-xml".split())
 #: Elements that do not interrupt a block.
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q rp rt ruby s samp small"
-    " span strike strong sub sup time tt u var wbr".split()
+    " span strike strong sub sup time tt u var wbr"
+    # Formulas are part of the sentence around them.
+    " math maction menclose merror mfenced mfrac mi mlabeledtr mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms"
+    " mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split()
 )
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CLOSED_BY_OPENING = {"p": frozenset(["p"]), "li": frozenset(["li"]), "td": frozenset(["td", "th"]), "th": frozenset(["td", "th"]), "tr": frozenset(["tr", "td", "th"])}
@@ -84,7 +89,7 @@ def page_blocks(html: str) -> list[tuple[str, list[int], bool]]:
         if not name:
             continue
         if name in _SKIPPED:
-            if not tag[1]:
+            if not tag[1] and not (name in _SELF_CLOSING and tag[3].endswith("/")):
                 # Up to the end tag. A head may lack one; it ends where the body begins.
                 stop = r"</head\b[^>]*>|(?=<body\b)" if name == "head" else rf"</{re.escape(name)}\b[^>]*>"
                 end = re.compile(stop, re.I).search(html, at)
@@ -92,7 +97,7 @@ def page_blocks(html: str) -> list[tuple[str, list[int], bool]]:
         elif name in _INLINE:
             if name == "a":
                 in_link = not tag[1]
-            elif name == "br":
+            elif name in ("br", "mtd", "mspace"):
                 pieces.append(" ")
         else:
             close_block()

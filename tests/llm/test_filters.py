@@ -142,6 +142,21 @@ def test_page_text(spark):
     assert (rows[1].n_chars, rows[2].text, rows[3].n_chars) == (len(rows[1].text), "", 0)
 
 
+def test_page_text_keeps_formulas_and_text_after_self_closed_tags(spark):
+    # A made-up article; nothing closes its second drawing and its second formula but their own slash.
+    html = (
+        "<article><h1>Energy</h1><p>We know that <math><semantics><mrow><mi>E</mi><mo>=</mo><mi>m</mi></mrow>"
+        "<annotation encoding='application/x-tex'>E=m</annotation></semantics></math> holds.</p>"
+        "<p>A drawing <svg><text>label</text></svg>stands here.</p><p>An icon <svg class='icon' />stands here.</p>"
+        "<p>An empty formula <math/>stands here.</p><p>This is the last sentence of the text.</p></article>"
+    )
+    pages = spark.createDataFrame([(1, "u", html)], "page_id long, url string, html string")
+    assert extract_main_text(pages).first().text.split("\n\n") == [
+        "Energy", "We know that E=m holds.", "A drawing stands here.", "An icon stands here.", "An empty formula stands here.",
+        "This is the last sentence of the text.",
+    ]
+
+
 def test_page_text_under_many_class_names(spark):
     # A made-up page whose sections each hold a wrapper with 26 class words.
     wrapper = f"<div class='{' '.join(c * 3 for c in 'abcdefghijklmnopqrstuvwxyz')}'>"
