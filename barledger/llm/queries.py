@@ -10,11 +10,14 @@ from barledger.llm import (
     decontamination,
     licenses,
     near_duplicates,
+    near_vectors,
     packing,
     page_text,
     quality_classifier,
     quality_rules,
+    ranked_search,
     repeated_text,
+    spelling_variants,
     toxicity,
     url_filter,
 )
@@ -74,3 +77,19 @@ def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document."""
     return quality_classifier.quality_scores(load(spark, tables_dir, "documents"), load(spark, tables_dir, "labels"))
+
+
+def linked_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many vectors each vector is linked with, and its group."""
+    return near_vectors.vector_links(load(spark, tables_dir, "embeddings"))
+
+
+def documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best documents for every benchmark item."""
+    return ranked_search.search(load(spark, tables_dir, "documents"), load(spark, tables_dir, "benchmark"))
+
+
+def spelling_variants_of_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The common form of every word of the documents, some of which were given typing slips."""
+    words = spelling_variants.word_counts(spelling_variants.with_typing_slips(load(spark, tables_dir, "documents")))
+    return spelling_variants.group_variants(words)
