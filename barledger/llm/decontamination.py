@@ -15,7 +15,7 @@ from barledger.llm.storage import StagedTables
 
 WINDOW_WORDS = 10
 #: Hashes take 8 bytes each, so the broadcast table stays below some 100 MB. More
-#: windows than this are joined by a shuffle instead.
+#: windows than this are joined by a shuffle of places and hashes instead.
 BROADCAST_WINDOWS = 4_000_000
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -41,7 +41,7 @@ def _starts(words: str, length: int) -> Column:
     ).otherwise(F.array().cast("array<bigint>"))
 
 
-def contaminated_words(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def contaminated_words(docs: DataFrame, benchmark: DataFrame, broadcast_windows: int = BROADCAST_WINDOWS) -> DataFrame:
     """Where benchmark windows occur: one row per document that has any.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and
@@ -65,17 +65,19 @@ def contaminated_words(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
     lengths = sorted(row.length for row in windows.select("length").distinct().collect())  # at most ten values
     known = windows.select("hash").distinct()
-    if known.count() <= BROADCAST_WINDOWS:
-        known = F.broadcast(known)
+    small = known.count() <= broadcast_windows
 
     worded = docs.select("doc_id", _words(F.col("text")).alias("w"))
     found = None
     for length in lengths:
-        part = (
-            worded.select("doc_id", "w", F.posexplode(_starts("w", length)).alias("at", "hash"))
-            .join(known, "hash")
-            .select("doc_id", "at", "hash", F.slice("w", F.col("at") + 1, length).alias("window"), F.lit(length).alias("length"))
-        )
+        if small:
+            part = worded.select("doc_id", "w", F.posexplode(_starts("w", length)).alias("at", "hash")).join(F.broadcast(known), "hash")
+        else:
+            # Words stay out of the large join; those of documents with hits are fetched once.
+            places = worded.select("doc_id", F.posexplode(_starts("w", length)).alias("at", "hash")).join(known, "hash")
+            places = places.groupBy("doc_id").agg(F.collect_list(F.struct("at", "hash")).alias("places"))
+            part = worded.join(places, "doc_id").select("doc_id", "w", F.inline("places"))
+        part = part.select("doc_id", "at", "hash", F.slice("w", F.col("at") + 1, length).alias("window"), F.lit(length).alias("length"))
         found = part if found is None else found.union(part)
     if found is None:
         found = worded.where("false").selectExpr("doc_id", "0 at", "0L hash", "w window", "0 length")
@@ -101,7 +103,10 @@ def contaminated_words(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Every document with its number of words and what it shares with the benchmark."""
+    """Every document with its number of words and what it shares with the benchmark.
+
+    Without documents there are no rows; without benchmark items no document is contaminated.
+    """
     hits = contaminated_words(docs, benchmark).withColumnRenamed("doc_id", "hit_id")
     counted = docs.select("doc_id", F.size(_words(F.col("text"))).cast("long").alias("n_words"))
     items = F.coalesce("items", F.array().cast("array<string>"))
@@ -127,11 +132,11 @@ def remove_contaminated_spans(docs: DataFrame, benchmark: DataFrame) -> DataFram
 
     A cut document keeps its remaining words, each with the separator after it.
     """
-    hits = contaminated_words(docs, benchmark).select(F.col("doc_id").alias("__hit"), "spans")
+    hits = contaminated_words(docs, benchmark).select(F.col("doc_id").alias("__hit"), F.col("spans").alias("__spans"))
     word, gap = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*"
     pieces = F.regexp_extract_all("text", F.lit(f"({word}{gap})"), 1)
-    kept = F.filter(pieces, lambda x, i: ~F.exists("spans", lambda s: i.between(s["first"], s["last"])))
+    kept = F.filter(pieces, lambda x, i: ~F.exists("__spans", lambda s: i.between(s["first"], s["last"])))
     lead = F.regexp_extract("text", f"^({gap})", 1)
-    cut = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.concat(lead, F.array_join(kept, "")))
+    cut = F.when(F.col("__spans").isNull(), F.col("text")).otherwise(F.concat(lead, F.array_join(kept, "")))
     joined = docs.join(hits, docs["doc_id"] == hits["__hit"], "left")
     return joined.select(*[cut.alias(c) if c == "text" else docs[c] for c in docs.columns])

@@ -42,45 +42,51 @@ READ_BYTES = 1 << 18
 #: Stretches with a longer gap between word starts are sorted byte by byte.
 LONGEST_GAP = 32
 
+#: Bytes of one text whose windows are looked at together.
+LONGEST_PART = 4 << 20
+
 _STRETCHES = "anchor long, stretch long, doc_id long, start long, length int"
 _SPANS = "doc_id long, start long, end long"
 
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of windows with the same anchor: hashes of anchor and text, place and length."""
-    low_bits = np.uint64((1 << 28) - 1)
+    """Runs of windows with the same anchor: hashes of anchor and text, place and length.
+
+    Windows of very long texts are looked at in parts, where a run may end early.
+    """
+    low_bits = np.uint64((1 << 31) - 1)
     for batch in blocks(batches, limit=BLOCK_BYTES // 2):
         block = TextBlock(batch.column("text"))
-        data, bounds = block.data, block.bounds
-        if len(data) < WINDOW:
-            continue
-        starts = np.arange(len(data) - ANCHOR + 1)
-        hashes = hash_spans(data, starts, starts + ANCHOR)
-        # The leftmost smallest hash of every window, by doubling the reach.
-        least = hashes & ~low_bits | starts.astype(np.uint64)
-        reach, wanted = 1, WINDOW - ANCHOR + 1
-        while reach < wanted:
-            step = min(reach, wanted - reach)
-            least = np.minimum(least[:-step], least[step:])
-            reach += step
-        at = (least & low_bits).astype(np.int64)
-        row = np.searchsorted(bounds, np.arange(len(at)), side="right") - 1
-        whole = np.flatnonzero(np.arange(len(at)) + WINDOW <= bounds[row + 1])
-        at = at[whole]
-        new = np.flatnonzero(np.append(True, at[1:] != at[:-1])) if len(at) else np.zeros(0, np.int64)
-        start = whole[new]
-        end = whole[np.append(new[1:], len(at)) - 1] + WINDOW if len(at) else start
         ids = batch.column("doc_id").to_numpy()
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(hashes[at[new]].view(np.int64)),
-                pa.array(hash_spans(data, start, end).view(np.int64)),
-                pa.array(ids[row[start]]),
-                pa.array(start - bounds[row[start]]),
-                pa.array((end - start).astype(np.int32)),
-            ],
-            ["anchor", "stretch", "doc_id", "start", "length"],
-        )
+        for begin in range(0, len(block.data) - WINDOW + 1, LONGEST_PART):
+            data = block.data[begin : begin + LONGEST_PART + WINDOW - 1]
+            bounds = block.bounds - begin
+            starts = np.arange(len(data) - ANCHOR + 1)
+            hashes = hash_spans(data, starts, starts + ANCHOR)
+            # The leftmost smallest hash of every window, by doubling the reach.
+            least = hashes & ~low_bits | starts.astype(np.uint64)
+            reach, wanted = 1, WINDOW - ANCHOR + 1
+            while reach < wanted:
+                step = min(reach, wanted - reach)
+                least = np.minimum(least[:-step], least[step:])
+                reach += step
+            at = (least & low_bits).astype(np.int64)
+            row = np.searchsorted(bounds, np.arange(len(at)), side="right") - 1
+            whole = np.flatnonzero(np.arange(len(at)) + WINDOW <= bounds[row + 1])
+            at = at[whole]
+            new = np.flatnonzero(np.append(True, at[1:] != at[:-1])) if len(at) else np.zeros(0, np.int64)
+            start = whole[new]
+            end = whole[np.append(new[1:], len(at)) - 1] + WINDOW if len(at) else start
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(hashes[at[new]].view(np.int64)),
+                    pa.array(hash_spans(data, start, end).view(np.int64)),
+                    pa.array(ids[row[start]]),
+                    pa.array(start - bounds[row[start]]),
+                    pa.array((end - start).astype(np.int32)),
+                ],
+                ["anchor", "stretch", "doc_id", "start", "length"],
+            )
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -295,10 +301,11 @@ def drop_repeated_text(docs: DataFrame) -> DataFrame:
 
     Documents of which nothing is left go; those that were empty before stay.
     """
-    rest = remove_repeated_text(docs).select(F.col("doc_id").alias("__id"), "kept_text", "n_removed")
-    joined = docs.join(rest, docs["doc_id"] == rest["__id"], "left").where("n_removed is null or n_removed = 0 or kept_text <> ''")
-    cut = F.coalesce("n_removed", F.lit(0)) > 0
-    new = {"text": F.col("kept_text"), "n_chars": F.length("kept_text")}
+    names = {"doc_id": "__id", "kept_text": "__kept", "n_removed": "__removed"}
+    rest = remove_repeated_text(docs).select(*names).withColumnsRenamed(names)
+    joined = docs.join(rest, docs["doc_id"] == rest["__id"], "left").where("__removed is null or __removed = 0 or __kept <> ''")
+    cut = F.coalesce("__removed", F.lit(0)) > 0
+    new = {"text": F.col("__kept"), "n_chars": F.length("__kept")}
     return joined.select(
         *[F.when(cut, new[c].cast(docs.schema[c].dataType)).otherwise(docs[c]).alias(c) if c in new else docs[c] for c in docs.columns]
     )

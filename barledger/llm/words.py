@@ -1,7 +1,7 @@
 """Words of whole text columns as numpy arrays, for use inside Arrow tasks.
 
-A column is handled in blocks of rows whose text stays below a few megabytes,
-so memory does not grow with the number of rows in a batch. A null text is an
+A column is handled in blocks of rows whose text stays below a megabyte, so
+memory does not grow with the number of rows in a batch. A null text is an
 empty one. Upper-case A-Z can be folded; other characters are never changed.
 """
 
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 _ALL = np.arange(256, dtype=np.uint8)
 _FOLD = np.where((_ALL >= 65) & (_ALL <= 90), _ALL + 32, _ALL).astype(np.uint8)
@@ -29,7 +29,7 @@ _powers = {}
 def _power(base: int, size: int) -> np.ndarray:
     have = _powers.get(base)
     if have is None or len(have) < size:
-        steps = np.full(max(size, BLOCK_BYTES), base, np.uint64)
+        steps = np.full(1 << max(size, 1 << 16).bit_length(), base, np.uint64)
         steps[0] = 1
         have = _powers[base] = np.multiply.accumulate(steps)
     return have[:size]

@@ -1,10 +1,13 @@
+import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from barledger.llm.decontamination import contamination_report, drop_contaminated, remove_contaminated_spans
+from barledger.llm.decontamination import contaminated_words, contamination_report, drop_contaminated, remove_contaminated_spans
 from barledger.llm.licenses import TemplateAutomaton, _hashes, scan_licenses
 from barledger.llm.page_text import extract_main_text
+from barledger.llm.repeated_text import drop_repeated_text
 from barledger.llm.url_filter import judge_urls
 
 
@@ -20,6 +23,45 @@ def test_contamination(spark, docs):
     cut = {r.doc_id: r.text for r in remove_contaminated_spans(docs, benchmark).collect()}
     assert phrase not in cut[0] and cut[0].startswith("w0 ") and cut[10] == docs.where("doc_id = 10").first().text
     assert contamination_report(docs, benchmark.where("false")).where("contaminated").count() == 0
+    assert contamination_report(docs.where("false"), benchmark).count() == 0
+
+
+def hits(texts, items):
+    """Per document: words inside any window of an item, and the items, by trying every place."""
+    words = {k: [re.findall(r"[0-9a-z\x80-\U0010FFFF]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) for t in v] for k, v in {"d": texts, "i": items}.items()}
+    out = []
+    for doc in words["d"]:
+        hit, found = set(), set()
+        for i, item in enumerate(words["i"]):
+            size = min(10, len(item))
+            windows = {tuple(item[k : k + size]) for k in range(len(item) - size + 1)} if item else ()
+            for at in range(len(doc) - size + 1):
+                if tuple(doc[at : at + size]) in windows:
+                    hit |= set(range(at, at + size))
+                    found.add(str(i))
+        out.append((len(hit), sorted(found)))
+    return out
+
+
+@pytest.mark.parametrize("broadcast_windows", [1000, 0])
+def test_contaminated_words_equal_brute_force(spark, docs, broadcast_windows):
+    rng = random.Random(4)
+    texts = [r.text for r in docs.orderBy("doc_id").collect()]
+    texts += [" ".join(rng.choices("ab", k=rng.randrange(40))) for _ in range(60)] + [" ".join(rng.choices("abcdé", k=20000))]
+    items = [" ".join(rng.choices("ab", k=rng.randrange(1, 14))) for _ in range(12)] + [texts[0][20:90], None, "É"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {r.doc_id: (r.n_hit, r["items"]) for r in contaminated_words(table, benchmark, broadcast_windows).collect()}
+    assert found == {i: h for i, h in enumerate(hits(texts, items)) if h[0]}
+
+
+def test_stages_keep_clashing_columns(spark, docs):
+    names = ["n_removed", "kept_text", "spans", "n_hit", "hash", "score"]
+    wide = docs.select("doc_id", "text", *[F.lit(n).alias(n) for n in names])
+    items = spark.createDataFrame([(1, "ONE, two!")], "item_id long, text string")
+    for out in (drop_repeated_text(wide), drop_contaminated(wide, items), remove_contaminated_spans(wide, items)):
+        assert out.columns == wide.columns
+        assert {tuple(r)[2:] for r in out.collect()} == {tuple(names)}
 
 
 @pytest.mark.parametrize(
