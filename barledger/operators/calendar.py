@@ -1,7 +1,9 @@
 """Calendar and ledger operators: processed, missing and pending dates.
 
-Each operator takes optional ``keys``. Without keys it works on the single
-ledger of a job; with ``keys=["ISIN"]`` it finds gaps per instrument.
+``processed_dates``, ``missing_dates``, ``resume_date`` and ``pending_dates`` take
+optional ``keys``. Without keys they work on the single ledger of a job; with
+``keys=["ISIN"]`` they answer for every instrument that ``processed`` names, and
+only ever build the days they return.
 """
 
 import datetime as dt
@@ -33,20 +35,49 @@ def processed_dates(ledger: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return ledger.select(*keys, parse_date("source_date").alias("source_date")).distinct()
 
 
-def missing_dates(spark: SparkSession, processed: DataFrame, first, end) -> DataFrame:
-    """Calendar days from ``first`` through ``end`` that ``processed`` lacks.
+def missing_ranges(processed: DataFrame, first, end, keys: Sequence[str]) -> DataFrame:
+    """Per key, the runs of days from ``first`` through ``end`` that ``processed`` lacks.
 
-    ``processed`` has one ``source_date`` column. The look-back day before
+    One row per run (``keys``, ``gap_start``, ``gap_end``), found between neighbouring
+    processed days. Days outside the range only make a key known, as does a null
+    day; such a key may lack the whole range. No rows if ``first`` is after ``end``.
+    """
+    keys, first, end = list(keys), _date(first), _date(end)
+    before, after = F.lit(first - dt.timedelta(days=1)), F.lit(end + dt.timedelta(days=1))
+    day = F.greatest(F.least(F.coalesce("source_date", before), after), before)
+    known = processed.where(F.lit(first <= end)).select(*keys, day.alias("_day")).distinct()
+    by_day = Window.partitionBy(*keys).orderBy("_day")
+    # The run in front of every processed day, and the one behind the last.
+    front = F.struct(F.date_add(F.coalesce(F.lag("_day").over(by_day), before), 1).alias("gap_start"), F.date_sub("_day", 1).alias("gap_end"))
+    behind = F.when(F.lead("_day").over(by_day).isNull(), F.struct(F.date_add("_day", 1).alias("gap_start"), F.lit(end).alias("gap_end")))
+    return (
+        known.withColumn("_gap", F.array(front, behind))
+        .select(*keys, F.inline("_gap"))
+        .where(F.col("gap_start") <= F.col("gap_end"))
+    )
+
+
+def missing_dates(spark: SparkSession, processed: DataFrame, first, end, keys: Sequence[str] = ()) -> DataFrame:
+    """Calendar days from ``first`` through ``end`` that ``processed`` lacks, per key if there are ``keys``.
+
+    ``processed`` has the keys and ``source_date``. The look-back day before
     ``first`` is not considered, and repeats do not matter.
     """
+    if keys:
+        gaps = missing_ranges(processed, first, end, keys)
+        return gaps.select(*keys, date_spine("gap_start", "gap_end").alias("source_date"))
     return calendar_days(spark, first, end).join(processed, "source_date", "left_anti")
 
 
-def resume_date(spark: SparkSession, processed: DataFrame | None, first, end) -> DataFrame:
-    """The earliest missing day and the look-back day before it, or no row.
+def resume_date(spark: SparkSession, processed: DataFrame | None, first, end, keys: Sequence[str] = ()) -> DataFrame:
+    """The earliest missing day and the look-back day before it: one row, or one per key; none if nothing is missing.
 
-    Without a ledger (``processed`` is None) the resume date is ``first``.
+    Without a ledger (``processed`` is None) the resume date is ``first``; with
+    ``keys`` there must be one, since it names the keys.
     """
+    if keys:
+        days = missing_ranges(processed, first, end, keys).groupBy(*keys).agg(F.min("gap_start").alias("resume_date"))
+        return days.select(*keys, "resume_date", F.date_sub("resume_date", 1).alias("lookback_date"))
     if processed is None:
         days = calendar_days(spark, first, end)
     else:
@@ -58,14 +89,15 @@ def resume_date(spark: SparkSession, processed: DataFrame | None, first, end) ->
     )
 
 
-def pending_dates(spark: SparkSession, processed: DataFrame | None, first, end) -> DataFrame:
-    """Every day from the look-back day through ``end``, with the resume date.
+def pending_dates(spark: SparkSession, processed: DataFrame | None, first, end, keys: Sequence[str] = ()) -> DataFrame:
+    """Every day from the look-back day through ``end``, with the resume date, per key if there are ``keys``.
 
     Processed days after the resume date are included: the next run reads them
     again. No rows when nothing is missing or ``first`` is after ``end``.
     """
-    resume = resume_date(spark, processed, first, end)
+    resume = resume_date(spark, processed, first, end, keys)
     return resume.select(
+        *keys,
         date_spine(F.col("lookback_date"), F.lit(_date(end))).alias("source_date"),
         "resume_date",
     )

@@ -42,6 +42,45 @@ def test_pending_dates(spark, first, ledger, resume, days):
         assert [tuple(one[0])] == [(_march(resume), _march(resume - 1))]
 
 
+def test_calendar_per_instrument(spark):
+    # (first day, days by instrument) with the days that are missing through 15 March.
+    days = {
+        "A": ([12, 13], [14, 15]),
+        "B": ([12, 12, 14, 15], [13]),
+        "C": ([13, 15], [12, 14]),
+        "D": ([12, 13, 14, 15], []),
+        "E": ([1, 20], [12, 13, 14, 15]),
+        "F": ([None], [12, 13, 14, 15]),
+        None: ([15], [12, 13, 14]),
+    }
+    rows = [(k, d and _march(d)) for k, (present, _) in days.items() for d in present]
+    processed = spark.createDataFrame(rows, "ISIN string, source_date date")
+    args = (spark, processed, _march(12), _march(15), ["ISIN"])
+    missing = calendar.missing_dates(*args).collect()
+    assert sorted((str(r["ISIN"]), r["source_date"].day) for r in missing) == sorted(
+        (str(k), d) for k, (_, gaps) in days.items() for d in gaps
+    )
+    resume = {r["ISIN"]: (r["resume_date"].day, r["lookback_date"].day) for r in calendar.resume_date(*args).collect()}
+    assert resume == {k: (gaps[0], gaps[0] - 1) for k, (_, gaps) in days.items() if gaps}
+    pending = calendar.pending_dates(*args).collect()
+    assert sorted((str(r["ISIN"]), r["source_date"].day, r["resume_date"].day) for r in pending) == sorted(
+        (str(k), d, gaps[0]) for k, (_, gaps) in days.items() if gaps for d in range(gaps[0] - 1, 16)
+    )
+    assert calendar.pending_dates(spark, processed, _march(16), _march(15), ["ISIN"]).count() == 0
+    assert calendar.pending_dates(spark, processed.where("false"), _march(12), _march(15), ["ISIN"]).count() == 0
+
+
+def test_keyed_days_equal_keyless_ones_for_one_key(spark):
+    for first, ledger, _, _ in CASES:
+        if ledger:
+            keyed = _processed(spark, ledger).selectExpr("'x' as ISIN", "source_date")
+            rows = [
+                {tuple(r)[-2:] for r in calendar.pending_dates(spark, p, _march(first), _march(15), keys).collect()}
+                for p, keys in ((keyed, ["ISIN"]), (_processed(spark, ledger), []))
+            ]
+            assert rows[0] == rows[1]
+
+
 def test_bad_ledger_date_fails(spark):
     ledger = spark.createDataFrame([("2022-3-05", "2022-03-20")], LEDGER_SCHEMA)
     with pytest.raises(Exception, match="not a date"):
