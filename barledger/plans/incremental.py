@@ -159,10 +159,14 @@ def _stored_latest(spark: SparkSession, stores: Stores, before: dt.date) -> tupl
         return (None if stored is None else last_close.latest(stored)), True
     table = last_close.read(spark, stores.closes)
     last = last_close.through(spark, stores.closes)
-    if last is not None and last < before:
-        return table, False
     settled = table.where(F.col("Date") < F.lit(before))
-    later = table.where(F.col("Date") >= F.lit(before)).select("ISIN")
+    if last is not None and last < before:
+        return settled, False
+    # Rows after the table's end are ahead of their run; they stand beside the latest close.
+    later = table.where(F.col("Date") >= F.lit(before))
+    if last is not None:
+        later = later.where(F.col("Date") <= F.lit(last))
+    later = later.select("ISIN")
     if later.limit(1).count() == 0:
         return settled, False
     stored = _stored_closes(spark, stores, before)
@@ -229,10 +233,18 @@ def named_for_store(report: DataFrame, targets: Mapping[str, str] | None) -> Dat
 
 
 def _write_stores(
-    spark: SparkSession, stores: Stores, daily: DataFrame, report: DataFrame, days: Sequence[dt.date], scratch: RunScratch
+    spark: SparkSession,
+    stores: Stores,
+    daily: DataFrame,
+    report: DataFrame,
+    days: Sequence[dt.date],
+    scratch: RunScratch,
+    run_end: dt.date | None = None,
 ) -> None:
     """Replace ``days``, and all other dates with new rows, in both stores and the latest closes.
 
+    ``run_end`` is the last day of a run that moves forward.
+
     Does nothing when there are no new rows and none to remove.
     """
     date_column = (stores.targets or {}).get("Date", "Date")
@@ -249,7 +261,7 @@ def _write_stores(
     # Closes of emptied dates may be the latest ones, so the table is built anew.
     trusted = trusted and not (no_daily or no_report)
     last_close.refresh(
-        spark, stores.closes, _written_closes(daily, report), days[0], _history(spark, stores), scratch, trusted
+        spark, stores.closes, _written_closes(daily, report), days[0], _history(spark, stores), scratch, trusted, run_end
     )
 
 
@@ -301,7 +313,8 @@ def run_incremental(
                 # Built from the new daily rows and the latest-close table
                 # only; the store write cannot feed back into it.
                 report = report.persist(StorageLevel.MEMORY_AND_DISK)
-            _write_stores(spark, stores, current, report, [d for d in outcome.dates if d >= resume], scratch)
+            days = [d for d in outcome.dates if d >= resume]
+            _write_stores(spark, stores, current, report, days, scratch, run_end=days[-1])
         finally:
             computed.unpersist()
             if report is not None and report.is_cached:
@@ -336,41 +349,19 @@ def backfill(spark: SparkSession, stores: Stores, dates: Sequence, run_stamp: dt
 
 def replace_dates(spark: SparkSession, stores: Stores, days, computed: DataFrame, scratch: RunScratch) -> None:
     """Replace ``days`` in the stores by the daily rows ``computed``, with changes against the latest earlier row."""
-    listed = [F.lit(d) for d in days]
-    kept = []
-    daily = read_daily_store(spark, stores.daily)
-    if daily is not None:
-        kept.append(
-            daily.where(~F.col("Date").isin(*listed) & (F.col("Date") < F.lit(days[-1]))).select(
-                "ISIN", "Date", "closing_price", F.lit(2).alias("rank")
-            )
-        )
-    report = read_report_store(spark, stores.report, stores.targets)
-    if report is not None:
-        kept.append(
-            report.where(~F.col("Date").isin(*listed) & (F.col("Date") < F.lit(days[-1]))).select(
-                "ISIN", "Date", F.col("closing_price_eur").alias("closing_price"), F.lit(1).alias("rank")
-            )
-        )
-    if kept:
-        history = kept[0]
-        for k in kept[1:]:
-            history = history.unionByName(k)
-        order = F.col("rank")
-        history = history.groupBy("ISIN", "Date").agg(F.max_by("closing_price", order).alias("closing_price"))
-    else:
+    stored = _stored_closes(spark, stores, days[-1])
+    if stored is None:
         history = spark.createDataFrame([], "ISIN string, Date date, closing_price double")
+    else:
+        # Only computed instruments matter. Of the days before the first one replaced,
+        # each needs its latest close, which map tasks find before anything is shuffled.
+        stored = stored.where(~F.col("Date").isin(*days)).join(computed.select("ISIN").distinct(), "ISIN", "left_semi")
+        history = last_close.latest(stored, days[0]).select("ISIN", "Date", F.col("close").alias("closing_price"))
     result = scratch.materialize(report_rows(computed, history))
     _write_stores(spark, stores, computed, result, days, scratch)
 
 
-def upsert(
-    spark: SparkSession,
-    new_rows: DataFrame,
-    report_path: str,
-    closes_path: str | None = None,
-    daily_path: str | None = None,
-) -> None:
+def upsert(spark: SparkSession, new_rows: DataFrame, stores: Stores) -> None:
     """Merge stored-form rows into the report store by (ISIN, Date).
 
     Only the dates that ``new_rows`` touch are rewritten: their stored rows
@@ -378,18 +369,16 @@ def upsert(
     changes nothing. The merged rows are written to a run table before the
     store write, so the job never reads a partition while replacing it.
 
-    When incremental runs use the same store, pass ``closes_path``
-    (``Stores.closes``) so their latest-close table is marked for a rebuild,
-    and ``daily_path`` (``Stores.daily``) so the daily store takes the new
-    values for the same keys; otherwise its older unrounded closes would be
-    preferred over the merged rows.
+    The latest-close table is marked for a rebuild, and a daily store takes the
+    new values for the same keys, so that later runs compare with merged closes.
     """
     new = new_rows.select(*STORED_REPORT_COLUMNS)
     with RunScratch(spark, "upsert") as scratch:
         new = scratch.materialize(new)
-        staged = scratch.materialize(_merged(read_report_store(spark, report_path), new, STORED_REPORT_COLUMNS))
-        staged_daily = None
-        if daily_path is not None:
+        stored = read_report_store(spark, stores.report, stores.targets)
+        staged = scratch.materialize(_merged(stored, new, STORED_REPORT_COLUMNS))
+        daily, staged_daily = read_daily_store(spark, stores.daily), None
+        if daily is not None:
             as_daily = new.select(
                 "ISIN",
                 "Date",
@@ -399,12 +388,11 @@ def upsert(
                 F.col("maximum_price_eur").alias("maximum_price"),
                 "daily_traded_volume",
             )
-            staged_daily = scratch.materialize(_merged(read_daily_store(spark, daily_path), as_daily, DAILY_COLUMNS))
-        if closes_path is not None:
-            last_close.mark_pending(spark, closes_path)
+            staged_daily = scratch.materialize(_merged(daily, as_daily, DAILY_COLUMNS))
+        last_close.mark_pending(spark, stores.closes)
         if staged_daily is not None:
-            write_dates(staged_daily, daily_path)
-        write_dates(staged, report_path)
+            write_dates(staged_daily, stores.daily)
+        write_dates(staged, stores.report, stores.targets)
 
 
 def _merged(stored: DataFrame | None, new: DataFrame, columns) -> DataFrame:

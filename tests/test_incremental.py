@@ -82,8 +82,8 @@ def test_upsert_is_idempotent(spark, stores):
     incremental.run_incremental(spark, stores, D("2022-03-11"), D("2022-03-15"), STAMP)
     new = read_report_store(spark, stores.report).where("ISIN = 'A'")
     new = spark.createDataFrame(new.collect(), new.schema)
-    incremental.upsert(spark, new, stores.report)
-    incremental.upsert(spark, new, stores.report)
+    incremental.upsert(spark, new, stores)
+    incremental.upsert(spark, new, stores)
     assert _stored(spark, stores) == EXPECTED
 
 
@@ -103,7 +103,7 @@ def test_last_close_table_follows_the_stores(spark, stores):
     assert table == {"A": (D("2022-03-11"), 11.0, 2), "B": (D("2022-03-11"), 0.125, 2)}
     # An upsert into the report marks the table for a rebuild.
     rows = read_report_store(spark, stores.report).where("ISIN = 'A'")
-    incremental.upsert(spark, spark.createDataFrame(rows.collect(), rows.schema), stores.report, stores.closes)
+    incremental.upsert(spark, spark.createDataFrame(rows.collect(), rows.schema), stores)
     assert not last_close.usable(spark, stores.closes)
     incremental.run_incremental(spark, stores, D("2022-03-11"), D("2022-03-15"), STAMP)
     assert last_close.usable(spark, stores.closes)
@@ -123,6 +123,21 @@ def test_forward_run_reads_no_stored_history(spark, stores, monkeypatch):
     assert _stored(spark, stores) == EXPECTED
 
 
+def test_bar_dated_far_ahead_leaves_later_runs_fast(spark, stores, monkeypatch):
+    # Made-up slip: a bar of 11 March dated 2099, and one dated the 15th.
+    ahead = [("A", "2099-01-01", "09:00", 50.0, 50.0, 50.0, 1, "X"), ("B", "2022-03-15", "08:00", 2.0, 2.0, 2.0, 1, "X")]
+    csv_sink(bars_frame(spark, ahead).select(*SOURCE_COLUMNS), os.path.join(stores.source_root, "slip_2022-03-11"))
+    incremental.run_incremental(spark, stores, D("2022-03-11"), D("2022-03-13"), STAMP)
+    monkeypatch.setattr(incremental, "_stored_closes", lambda *args: pytest.fail("the stored history was read"))
+    incremental.run_incremental(spark, stores, D("2022-03-11"), D("2022-03-14"), STAMP)
+    incremental.run_incremental(spark, stores, D("2022-03-11"), D("2022-03-15"), STAMP)
+    stored = _stored(spark, stores)
+    assert stored.pop(("A", D("2099-01-01")))[1] == 50.0
+    assert stored == EXPECTED
+    closes = {r["ISIN"]: r["Date"] for r in incremental.previous_close_seeds(spark, stores, D("2099-12-31")).collect()}
+    assert closes == {"A": D("2099-01-01"), "B": D("2022-03-15"), "C": D("2022-03-15")}
+
+
 def test_run_reads_only_pending_folders(spark, stores):
     from barledger.sources.csv import scan_dates
 
@@ -140,7 +155,7 @@ def test_upsert_reaches_the_daily_store(spark, stores):
     changed = read_report_store(spark, stores.report).where("ISIN = 'A' AND Date = DATE'2022-03-14'")
     changed = changed.withColumn("closing_price_eur", F.lit(9.9))
     changed = spark.createDataFrame(changed.collect(), changed.schema)
-    incremental.upsert(spark, changed, stores.report, stores.closes, stores.daily)
+    incremental.upsert(spark, changed, stores)
     seeds = {r["ISIN"]: r["closing_price"] for r in incremental.previous_close_seeds(spark, stores, D("2022-03-15")).collect()}
     assert seeds["A"] == 9.9
     # The next run recomputes its look-back day (the 14th) from the bars,
