@@ -5,7 +5,7 @@ and then by ``StartPrice``. The opening price is the first bar's start price
 and the closing price the last bar's start price (not its end price).
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barledger.functions.numeric import pct_change, round2
@@ -44,6 +44,38 @@ def daily_aggregate(bars: DataFrame, volume: str | None = "TradedVolume") -> Dat
     return bars.groupBy(*DAY).agg(*aggs)
 
 
+def partial_days(bars: DataFrame, *by: str) -> DataFrame:
+    """What each part of the clean bars (a file, a folder, a landing) brings to an instrument's day.
+
+    One row per (ISIN, Date) and ``by``. Such rows can be kept and combined later:
+    the day's values follow from its least and greatest parts and their sum.
+    """
+    bar = F.struct("Time", "StartPrice")
+    return bars.groupBy(*DAY, *by).agg(
+        F.min(bar).alias("first_bar"),
+        F.max(bar).alias("last_bar"),
+        F.min("MinPrice").alias("minimum_price"),
+        F.max("MaxPrice").alias("maximum_price"),
+        F.sum("TradedVolume").cast("bigint").alias("daily_traded_volume"),
+    )
+
+
+def combined_parts() -> dict[str, Column]:
+    """The unrounded daily values of several :func:`partial_days` rows, as aggregates over them."""
+    return {
+        "opening_price": F.min("first_bar"),
+        "closing_price": F.max("last_bar"),
+        "minimum_price": F.min("minimum_price"),
+        "maximum_price": F.max("maximum_price"),
+        "daily_traded_volume": F.sum("daily_traded_volume"),
+    }
+
+
+def start_prices(df: DataFrame) -> DataFrame:
+    """Opening and closing price of combined parts, which are whole bars until then."""
+    return df.withColumns({c: F.col(c).getField("StartPrice") for c in ("opening_price", "closing_price")})
+
+
 def daily_volume(bars: DataFrame, volume: str = "TradedVolume") -> DataFrame:
     """Total traded volume per (ISIN, Date); repeated bars count each time."""
     return bars.groupBy(*DAY).agg(F.sum(volume).cast("bigint").alias("daily_traded_volume"))

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from barledger.operators.clean import drop_incomplete, select_source
+from barledger.operators.daily import combined_parts, partial_days, start_prices
 from barledger.plans.incremental import RunOutcome, Stores, named_for_store, plan_dates, report_rows
 from barledger.sources import fs
 from barledger.sources.csv import date_folders_glob, scan_dates
@@ -107,19 +108,8 @@ def _keep_contributions(
     if stores.columns:
         bars = select_source(bars, {**stores.columns, "folder": "folder"})
     seen = Observation()
-    bar = F.struct("Time", "StartPrice")
-    parts = (
-        drop_incomplete(bars)
-        .where(F.col("Date") >= F.lit(since))
-        .groupBy("ISIN", "Date", "folder")
-        .agg(
-            F.min(bar).alias("first_bar"),
-            F.max(bar).alias("last_bar"),
-            F.min("MinPrice").alias("minimum_price"),
-            F.max("MaxPrice").alias("maximum_price"),
-            F.sum("TradedVolume").cast("bigint").alias("daily_traded_volume"),
-        )
-        .observe(seen, F.min("Date").alias("first"))
+    parts = partial_days(drop_incomplete(bars).where(F.col("Date") >= F.lit(since)), "folder").observe(
+        seen, F.min("Date").alias("first")
     )
     parquet_sink(parts, contributions_path(stores), partition_by=["Date", "folder"], dynamic=True)
     return seen.get.get("first")
@@ -129,13 +119,7 @@ def _daily(spark: SparkSession, stores: Stores, days: Sequence[dt.date]) -> Data
     """Unrounded daily values of ``days`` over all folders read so far."""
     root = contributions_path(stores)
     parts = spark.read.schema(_CONTRIBUTIONS).option("basePath", root).parquet(*[f"{root}/Date={d}" for d in days])
-    return parts.groupBy("ISIN", "Date").agg(
-        F.min("first_bar").getField("StartPrice").alias("opening_price"),
-        F.max("last_bar").getField("StartPrice").alias("closing_price"),
-        F.min("minimum_price").alias("minimum_price"),
-        F.max("maximum_price").alias("maximum_price"),
-        F.sum("daily_traded_volume").alias("daily_traded_volume"),
-    )
+    return start_prices(parts.groupBy("ISIN", "Date").agg(*[a.alias(c) for c, a in combined_parts().items()]))
 
 
 def run_revising(spark: SparkSession, stores: Stores, first, end, run_stamp: dt.datetime) -> RunOutcome:
