@@ -54,6 +54,13 @@ def to_stored(report: DataFrame) -> DataFrame:
     return report.withColumnRenamed(CHANGE, CHANGE_STORED).select(*STORED_REPORT_COLUMNS)
 
 
+def mark_revised(report: DataFrame, before: DataFrame) -> DataFrame:
+    """``report`` with ``revised``: whether ``before`` lacks the row or has another value in it (null equals null)."""
+    values = F.struct(*[F.col(c) for c in report.columns if c not in KEY])
+    old = before.select(*KEY, values.alias("_before"))
+    return report.join(old, KEY, "left").select(*report.columns, (~values.eqNullSafe(F.col("_before"))).alias("revised"))
+
+
 def _same(a: Column, b: Column) -> Column:
     # Null equals null, NaN equals NaN (Spark semantics) and a stored NaN
     # equals a computed null.
