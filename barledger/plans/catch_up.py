@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 
 from barledger.operators.clean import drop_incomplete, select_source
 from barledger.operators.daily import combined_parts, partial_days, start_prices
-from barledger.plans.incremental import RunOutcome, Stores, named_for_store, plan_dates, report_rows
+from barledger.plans.incremental import RunOutcome, Stores, named_for_store, plan_dates, recorded_days, report_rows
 from barledger.sources import fs
+from barledger.sources.claims import LEASE, Claims
 from barledger.sources.csv import date_folders_glob, scan_dates
 from barledger.sources.ledger import record_dates
 from barledger.sources.sinks import parquet_sink
@@ -122,29 +123,23 @@ def _daily(spark: SparkSession, stores: Stores, days: Sequence[dt.date]) -> Data
     return start_prices(parts.groupBy("ISIN", "Date").agg(*[a.alias(c) for c, a in combined_parts().items()]))
 
 
-def run_revising(spark: SparkSession, stores: Stores, first, end, run_stamp: dt.datetime) -> RunOutcome:
-    """One run from ``first`` through ``end`` that also revises earlier computed days.
-
-    Reads the folders of the look-back day through ``end`` and rebuilds every report
-    Date from the earliest one they touch; changes against a revised close follow.
-    Dates before the first run's resume date stay as stored. Pending days without
-    bars are emptied and recorded. Use stores that only such runs write.
-    """
-    outcome = plan_dates(spark, stores, first, end)
-    resume = outcome.resume_date
-    if resume is None:
-        return outcome
+def _snapshots_for(spark: SparkSession, stores: Stores, resume: dt.date) -> list[Snapshot]:
     snapshots = _snapshots(spark, stores)
     if not snapshots or resume < snapshots[0].through + 2 * DAY:
         snapshots = [_first_snapshot(spark, stores, resume)]
-    since = snapshots[0].through + DAY
-    touched = _keep_contributions(spark, stores, outcome.dates, since)
+    return snapshots
+
+
+def _rebuild(spark: SparkSession, stores: Stores, touched: dt.date | None, recorded: Sequence[dt.date]) -> None:
+    """Rebuild the report from ``touched`` on, and empty those of ``recorded`` that have no bars."""
     with_bars = {
         dt.date.fromisoformat(name.removeprefix("Date="))
         for name in fs.list_names(spark, contributions_path(stores))
         if name.startswith("Date=")
     }
     if touched is not None:
+        snapshots = _snapshots(spark, stores)
+        since = snapshots[0].through + DAY
         base = max((s for s in snapshots if s.through < touched), key=lambda s: (s.through, s.number))
         seeds = spark.read.schema(_CLOSES).parquet(base.path)
         daily = _daily(spark, stores, sorted(d for d in with_bars if d > base.through))
@@ -155,18 +150,66 @@ def run_revising(spark: SparkSession, stores: Stores, first, end, run_stamp: dt.
         report = report_rows(daily, seeds).where(F.col("Date") >= F.lit(max(touched, since + DAY)))
         write_dates(report, stores.report, stores.targets)
     date_column = (stores.targets or {}).get("Date", "Date")
-    recorded = [d for d in outcome.dates if d >= resume]
     emptied = [
         d for d in recorded if d not in with_bars and fs.exists(spark, f"{stores.report}/{date_column}={d.isoformat()}")
     ]
     if emptied:
         stored = read_report_store(spark, stores.report, stores.targets)
         write_empty_dates(named_for_store(stored, stores.targets), stores.report, emptied, date_column)
+
+
+def run_revising(spark: SparkSession, stores: Stores, first, end, run_stamp: dt.datetime) -> RunOutcome:
+    """One run from ``first`` through ``end`` that also revises earlier computed days.
+
+    Reads the folders of the look-back day through ``end`` and rebuilds every report
+    Date from the earliest one they touch; changes against a revised close follow.
+    Dates before the first run's resume date stay as stored. Pending days without
+    bars are emptied and recorded. Use stores that only such runs write.
+    """
+    outcome = plan_dates(spark, stores, first, end)
+    if outcome.resume_date is None:
+        return outcome
+    since = _snapshots_for(spark, stores, outcome.resume_date)[0].through + DAY
+    touched = _keep_contributions(spark, stores, outcome.dates, since)
+    recorded = [d for d in outcome.dates if d >= outcome.resume_date]
+    _rebuild(spark, stores, touched, recorded)
     record_dates(spark, stores.ledger, recorded, run_stamp, stores.sep)
     outcome.recorded = recorded
     return outcome
 
 
+def run_beside_others(
+    spark: SparkSession, stores: Stores, first, end, run_stamp: dt.datetime, lease: dt.timedelta = LEASE
+) -> RunOutcome:
+    """:func:`run_revising` for runs that may work at the same time on the same stores.
+
+    A run claims the pending days that no other has, reads their folders beside the
+    other runs, and takes turns with them for the report and the ledger. Whichever
+    run rebuilds last sees the bars of all, so changes between days of different runs
+    are right. Days claimed by a run that died are free again after ``lease``.
+    """
+    claims = Claims(spark, stores.ledger.rstrip("/") + "_claims", lease)
+    with claims.turn():
+        outcome = plan_dates(spark, stores, first, end)
+        if outcome.resume_date is None:
+            return outcome
+        since = _snapshots_for(spark, stores, outcome.resume_date)[0].through + DAY
+        # Later days may be recorded already: what their folders hold is stored.
+        done = recorded_days(spark, stores, outcome.resume_date, end)
+        free = claims.take(d.isoformat() for d in outcome.dates if d not in done)
+        outcome.dates = [dt.date.fromisoformat(d) for d in free]
+    touched = _keep_contributions(spark, stores, outcome.dates, since) if outcome.dates else None
+    with claims.turn():
+        recorded = [d for d in outcome.dates if d >= outcome.resume_date]
+        _rebuild(spark, stores, touched, recorded)
+        if recorded:
+            record_dates(spark, stores.ledger, recorded, run_stamp, stores.sep)
+        for day in outcome.dates:
+            claims.drop(day.isoformat())
+    outcome.recorded = recorded
+    return outcome
+
+
 def run_catch_up(
     spark: SparkSession, stores: Stores, first, end_dates: Sequence[dt.date], stamp_of: Callable[[dt.date], dt.datetime]
 ) -> list[RunOutcome]:

@@ -83,18 +83,23 @@ def _as_date(value) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
 
 
-def plan_dates(spark: SparkSession, stores: Stores, first, end) -> RunOutcome:
-    """The resume date and the days the next run must read.
+def recorded_days(spark: SparkSession, stores: Stores, first, end) -> set[dt.date]:
+    """Days from ``first`` through ``end`` that the ledger records.
 
-    Only processed days of the run's range reach the driver: at most one row per
-    calendar day, a size set by the schedule and not by the data.
+    At most one row per calendar day reaches the driver, a size set by the schedule
+    and not by the data.
     """
-    first, end = _as_date(first), _as_date(end)
     ledger = read_ledger(spark, stores.ledger, stores.sep)
-    done = set()
-    if ledger is not None:
-        in_range = F.col("source_date").between(F.lit(first), F.lit(end))
-        done = {r["source_date"] for r in processed_dates(ledger).where(in_range).collect()}
+    if ledger is None:
+        return set()
+    in_range = F.col("source_date").between(F.lit(_as_date(first)), F.lit(_as_date(end)))
+    return {r["source_date"] for r in processed_dates(ledger).where(in_range).collect()}
+
+
+def plan_dates(spark: SparkSession, stores: Stores, first, end) -> RunOutcome:
+    """The resume date and the days the next run must read."""
+    first, end = _as_date(first), _as_date(end)
+    done = recorded_days(spark, stores, first, end)
     days = [first + dt.timedelta(days=i) for i in range((end - first).days + 1)]
     resume = next((d for d in days if d not in done), None)
     if resume is None:

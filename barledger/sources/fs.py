@@ -59,3 +59,9 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [status.getPath().getName() for status in fs.listStatus(p)]
+
+
+def list_times(spark: SparkSession, path: str) -> dict[str, float]:
+    """Names of the entries directly inside a folder, with their modification times in seconds."""
+    fs, p = _fs_path(spark, path)
+    return {s.getPath().getName(): s.getModificationTime() / 1000 for s in fs.listStatus(p)}

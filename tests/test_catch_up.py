@@ -2,13 +2,15 @@
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from barledger.plans.catch_up import run_catch_up
+from barledger.plans.catch_up import run_beside_others, run_catch_up
 from barledger.plans.incremental import Stores
 from barledger.plans.late_files import run_with_late_files
 from barledger.schema import SOURCE_COLUMNS
+from barledger.sources.claims import Claims
 from barledger.sources.ledger import read_ledger
 from barledger.sources.sinks import csv_sink
 from barledger.sources.store import read_report_store
@@ -74,3 +76,28 @@ def test_late_files_heal_their_days_once(spark, stores):
     assert run().recorded == [D("2024-01-01")]
     assert _closes(spark, stores) == {"2024-01-01": (16.0, 2, None), "2024-01-02": (20.0, 1, 100.0)}
     assert run().recorded == []
+
+
+def test_runs_at_the_same_time_share_the_days(spark, stores):
+    root = stores.source_root
+    _deliver(spark, root, "2024-01-01", ("2024-01-01", "09:00", 10.0))
+    _deliver(spark, root, "2024-01-02", ("2024-01-02", "09:00", 20.0))
+    _deliver(spark, root, "2024-01-03", ("2024-01-03", "09:00", 30.0), ("2024-01-02", "17:00", 40.0))
+    _deliver(spark, root, "2024-01-04", ("2024-01-04", "09:00", 60.0), ("2024-01-01", "17:00", 16.0))
+    # A run that died left its claim on the 2nd.
+    Claims(spark, stores.ledger + "_claims").take(["2024-01-02"])
+    ends = [D("2024-01-03"), D("2024-01-04")]
+    with ThreadPoolExecutor(2) as pool:
+        done = list(pool.map(lambda end: run_beside_others(spark, stores, D("2024-01-01"), end, _stamp(end)).recorded, ends))
+    assert sorted(sum(done, [])) == [D("2024-01-01"), D("2024-01-03"), D("2024-01-04")]
+    assert run_beside_others(spark, stores, D("2024-01-01"), ends[1], _stamp(ends[1])).recorded == []
+    later = run_beside_others(spark, stores, D("2024-01-01"), ends[1], _stamp(ends[1]), lease=dt.timedelta(0))
+    assert later.recorded == [D("2024-01-02")]
+    assert _closes(spark, stores) == {
+        "2024-01-01": (16.0, 2, None),
+        "2024-01-02": (40.0, 2, 150.0),
+        "2024-01-03": (30.0, 1, -25.0),
+        "2024-01-04": (60.0, 1, 100.0),
+    }
+    days = [r["source_date"] for r in read_ledger(spark, stores.ledger).collect()]
+    assert sorted(days) == ["2024-01-01", "2024-01-02", "2024-01-03", "2024-01-04"]
