@@ -39,15 +39,15 @@ def ledger_rows(spark: SparkSession, dates: Iterable[dt.date], stamp: dt.datetim
     )
 
 
-def append_ledger(spark: SparkSession, path: str, rows: DataFrame, sep: str = ",") -> None:
-    """Append ledger rows as a new CSV file; creates the ledger if needed.
+def append_ledger(spark: SparkSession, path: str, rows: DataFrame, sep: str = ",", replace: bool = False) -> None:
+    """Append ledger rows as a new CSV file, or put them in place of all others; creates the ledger if needed.
 
-    Rows are one per processed day, so the appended file is small.
+    Rows are one per processed day, so the file is small.
     """
     (
         rows.select("source_date", "datetime_of_processing")
         .coalesce(1)
-        .write.mode("append")
+        .write.mode("overwrite" if replace else "append")
         .option("header", True)
         .option("sep", sep)
         .csv(path)
