@@ -21,6 +21,7 @@ from barledger.expected_sql import (
 )
 from barledger.operators import calendar, clean, daily, moves, periods, profile, quality, report
 from barledger.plans import quality as bar_jobs
+from barledger.plans.instruments import catch_up_instruments
 from barledger.session import new_run_dir
 from barledger.schema import PRICE_COLUMNS
 from barledger.tables import load
@@ -706,3 +707,58 @@ REPORT_EXPORT_SQL = """SELECT * FROM report_store WHERE "Date" BETWEEN DATE '202
 
 __all__ = [name for name, obj in list(globals().items()) if callable(obj) and not name.startswith("_")
            and getattr(obj, "__module__", None) == __name__]
+
+
+def deepest_drawdowns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per instrument, its deepest fall from a high close to a later low one, and the recovery."""
+    return moves.deepest_drawdowns(daily_ohlc(spark, tables_dir))
+
+
+# All pairs of closes of an instrument, the deepest fall first.
+DEEPEST_DRAWDOWNS_SQL = f"""
+WITH c AS (SELECT ISIN, "Date" AS d, closing_price AS p FROM ({DAILY_SQL}) WHERE closing_price > 0),
+f AS (
+  SELECT a.ISIN, a.d AS peak_date, a.p AS peak_close, b.d AS trough_date, b.p AS trough_close, (a.p - b.p) / a.p * 100 AS drawdown_pct
+  FROM c a JOIN c b ON a.ISIN = b.ISIN AND a.d < b.d WHERE a.p > b.p
+  QUALIFY row_number() OVER (PARTITION BY a.ISIN ORDER BY drawdown_pct DESC, b.d, a.d DESC) = 1
+)
+SELECT f.*, (SELECT min(c.d) FROM c WHERE c.ISIN = f.ISIN AND c.d > f.trough_date AND c.p >= f.peak_close) AS recovery_date FROM f
+"""
+
+
+def intraday_volume_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each instrument's traded volume usually spreads over the hours of the day."""
+    return profile.intraday_volume_curve(clean.drop_incomplete(_bars(spark, tables_dir)))
+
+
+# Every hour that an instrument trades in, with its share on each of the instrument's days.
+INTRADAY_VOLUME_CURVE_SQL = f"""
+WITH b AS (SELECT ISIN, "Date" AS d, split_part("Time", ':', 1)::INT AS hour, TradedVolume AS v FROM ({CLEAN_BARS_SQL})),
+days AS (SELECT ISIN, d, sum(v) AS total FROM b GROUP BY ALL HAVING sum(v) <> 0),
+hours AS (SELECT DISTINCT ISIN, hour FROM b JOIN days USING (ISIN, d)),
+traded AS (SELECT ISIN, d, hour, sum(v) AS v FROM b GROUP BY ALL)
+SELECT ISIN, hour, count(*) AS days, avg(coalesce(t.v, 0) / total) AS mean_share
+FROM hours JOIN days USING (ISIN) LEFT JOIN traded t USING (ISIN, d, hour) GROUP BY ALL
+"""
+
+
+def instrument_catch_up(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored report after each instrument was caught up from its own first missing date."""
+    return catch_up_instruments(daily.daily_aggregate(clean.drop_incomplete(_bars(spark, tables_dir))), _store(spark, tables_dir))
+
+
+INSTRUMENT_CATCH_UP_SQL = f"""
+WITH d AS ({DAILY_SQL}),
+r AS (SELECT ISIN, min("Date") AS r FROM d ANTI JOIN report_store s USING (ISIN, "Date") GROUP BY 1),
+kept AS (SELECT s.* FROM report_store s LEFT JOIN r USING (ISIN) WHERE r IS NULL OR "Date" < r),
+rows_of AS (
+  SELECT d.*, false AS old FROM d JOIN r USING (ISIN) WHERE "Date" >= r
+  UNION ALL BY NAME SELECT ISIN, "Date", closing_price_eur AS closing_price, true AS old FROM kept
+),
+lagged AS (SELECT *, lag(closing_price) OVER (PARTITION BY ISIN ORDER BY "Date") AS p FROM rows_of)
+SELECT * FROM kept
+UNION ALL
+SELECT ISIN, "Date", {round2("opening_price")}, {round2("closing_price")}, {round2("minimum_price")}, {round2("maximum_price")},
+       daily_traded_volume, {round2("(closing_price - p) / nullif(p, 0) * 100")}
+FROM lagged WHERE NOT old
+"""

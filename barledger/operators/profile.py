@@ -152,3 +152,21 @@ def approx_daily_instruments(bars: DataFrame, rsd: float = 0.01) -> DataFrame:
 def approx_volume_quantiles(bars: DataFrame) -> DataFrame:
     """Per day, the median and 99th percentile of per-bar traded volume."""
     return _day_quantiles(bars, "TradedVolume", "bars", {"median_volume": 0.5, "p99_volume": 0.99})
+
+
+def intraday_volume_curve(clean_bars: DataFrame) -> DataFrame:
+    """Per instrument and hour, the mean share of a day's volume that is traded in that hour.
+
+    Days without any volume are left out; an hour without a bar counts as a share of 0.
+    Bars are reduced to one row per instrument, day and hour before anything else.
+    """
+    hour = F.substring_index("Time", ":", 1).cast("int").alias("hour")
+    hourly = clean_bars.groupBy("ISIN", "Date", hour).agg(F.sum("TradedVolume").alias("volume"))
+    days = (
+        hourly.groupBy("ISIN", "Date")
+        .agg(F.sum("volume").alias("total"), F.collect_list(F.struct("hour", "volume")).alias("hours"))
+        .where("total <> 0")
+    )
+    counted = days.groupBy("ISIN").agg(F.count("*").alias("days"))
+    shares = days.select("ISIN", "total", F.inline("hours")).groupBy("ISIN", "hour").agg(F.sum(F.col("volume") / F.col("total")).alias("shares"))
+    return shares.join(counted, "ISIN").select("ISIN", "hour", "days", (F.col("shares") / F.col("days")).alias("mean_share"))

@@ -10,7 +10,7 @@ from barledger.operators.daily import DAILY_COLUMNS, daily_aggregate
 from barledger.operators.quality import last_processing_times
 from barledger.plans.incremental import RunOutcome, Stores, plan_dates, replace_dates
 from barledger.session import RunScratch
-from barledger.sources.csv import read_bar_csv
+from barledger.sources.csv import read_bar_csv, scan_dates
 from barledger.sources.ledger import read_ledger, record_dates
 
 
@@ -23,8 +23,8 @@ def run_with_late_files(
     ``folder_date``), see :func:`barledger.operators.quality.delivered_files`. A
     file is late if it landed after the last time the ledger recorded its folder
     date. Healed and pending days are computed from all their bars, whatever folder
-    holds them, so such a run scans every file once and once more the late ones; a
-    run without either kind of day scans none. Folder dates of late files are
+    holds them, so such a run scans every file once, after those in the folders of late
+    ones; a run without either kind of day scans none. Folder dates of late files are
     recorded again, which makes a second run a no-op.
     """
     outcome = plan_dates(spark, stores, first, end)
@@ -42,13 +42,12 @@ def run_with_late_files(
             late_folders = sorted(r["folder_date"] for r in late.select("folder_date").distinct().collect())
         if not recorded and not late_folders:
             return outcome
-        bars = read_bar_csv(
-            spark, stores.source_root, stores.source_root, sep=stores.sep, schema=stores.file_schema, suffix=stores.suffix
-        )
-        if stores.columns:
-            bars = select_source(bars, {**stores.columns, "source_path": "source_path"})
+        layout = {"sep": stores.sep, "schema": stores.file_schema, "suffix": stores.suffix}
+        named = lambda bars: select_source(bars, {**stores.columns, "source_path": "source_path"}) if stores.columns else bars
+        bars = named(read_bar_csv(spark, stores.source_root, stores.source_root, **layout))
         if late_folders:
-            dates = bars.join(late, "source_path", "left_semi").select("Date").distinct()
+            arrived = named(scan_dates(spark, stores.source_root, late_folders, **layout))
+            dates = arrived.join(late, "source_path", "left_semi").select("Date").distinct()
             healed = [r["Date"] for r in dates.where("Date is not null").collect()]
         days = sorted({*recorded, *healed})
         wanted = F.col("Date").isin(*days)

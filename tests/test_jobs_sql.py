@@ -19,6 +19,9 @@ CASES = {
     "pct_change": jobs.PCT_CHANGE_SQL,
     "unusual_moves": jobs.UNUSUAL_MOVES_SQL,
     "market_beta": jobs.MARKET_BETA_SQL,
+    "deepest_drawdowns": jobs.DEEPEST_DRAWDOWNS_SQL,
+    "intraday_volume_curve": jobs.INTRADAY_VOLUME_CURVE_SQL,
+    "instrument_catch_up": jobs.INSTRUMENT_CATCH_UP_SQL,
     "volume_restatement": jobs.VOLUME_RESTATEMENT_SQL,
     "round_numeric": jobs.ROUND_NUMERIC_SQL,
     "drop_incomplete": jobs.DROP_INCOMPLETE_SQL,
