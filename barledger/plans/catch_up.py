@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from barledger.operators.clean import drop_incomplete, select_source
 from barledger.operators.daily import combined_parts, partial_days, start_prices
-from barledger.plans.incremental import RunOutcome, Stores, named_for_store, plan_dates, recorded_days, report_rows
+from barledger.plans.incremental import RunOutcome, Stores, named_for_store, plan_dates, report_rows
 from barledger.sources import fs
 from barledger.sources.claims import LEASE, Claims
 from barledger.sources.csv import date_folders_glob, scan_dates
@@ -194,9 +194,9 @@ def run_beside_others(
         if outcome.resume_date is None:
             return outcome
         since = _snapshots_for(spark, stores, outcome.resume_date)[0].through + DAY
-        # Later days may be recorded already: what their folders hold is stored.
-        done = recorded_days(spark, stores, outcome.resume_date, end)
-        free = claims.take(d.isoformat() for d in outcome.dates if d not in done)
+        # What the folders of finished days hold is stored, also where an earlier day is still open.
+        done = set(fs.list_names(spark, f"{claims.root}/done"))
+        free = claims.take(d.isoformat() for d in outcome.dates if d.isoformat() not in done)
         outcome.dates = [dt.date.fromisoformat(d) for d in free]
     touched = _keep_contributions(spark, stores, outcome.dates, since) if outcome.dates else None
     with claims.turn():
@@ -205,6 +205,7 @@ def run_beside_others(
         if recorded:
             record_dates(spark, stores.ledger, recorded, run_stamp, stores.sep)
         for day in outcome.dates:
+            fs.touch(spark, f"{claims.root}/done/{day.isoformat()}")
             claims.drop(day.isoformat())
     outcome.recorded = recorded
     return outcome

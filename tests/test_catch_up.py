@@ -11,7 +11,7 @@ from barledger.plans.incremental import Stores
 from barledger.plans.late_files import run_with_late_files
 from barledger.schema import SOURCE_COLUMNS
 from barledger.sources.claims import Claims
-from barledger.sources.ledger import read_ledger
+from barledger.sources.ledger import read_ledger, record_dates
 from barledger.sources.sinks import csv_sink
 from barledger.sources.store import read_report_store
 from tests.helpers import D, bars_frame
@@ -84,7 +84,8 @@ def test_runs_at_the_same_time_share_the_days(spark, stores):
     _deliver(spark, root, "2024-01-02", ("2024-01-02", "09:00", 20.0))
     _deliver(spark, root, "2024-01-03", ("2024-01-03", "09:00", 30.0), ("2024-01-02", "17:00", 40.0))
     _deliver(spark, root, "2024-01-04", ("2024-01-04", "09:00", 60.0), ("2024-01-01", "17:00", 16.0))
-    # A run that died left its claim on the 2nd.
+    # The 3rd was recorded before such runs began, and a run that died left its claim on the 2nd.
+    record_dates(spark, stores.ledger, [D("2024-01-03")], _stamp(D("2024-01-03")))
     Claims(spark, stores.ledger + "_claims").take(["2024-01-02"])
     ends = [D("2024-01-03"), D("2024-01-04")]
     with ThreadPoolExecutor(2) as pool:
@@ -100,4 +101,4 @@ def test_runs_at_the_same_time_share_the_days(spark, stores):
         "2024-01-04": (60.0, 1, 100.0),
     }
     days = [r["source_date"] for r in read_ledger(spark, stores.ledger).collect()]
-    assert sorted(days) == ["2024-01-01", "2024-01-02", "2024-01-03", "2024-01-04"]
+    assert sorted(days) == ["2024-01-01", "2024-01-02", "2024-01-03", "2024-01-03", "2024-01-04"]
