@@ -16,6 +16,7 @@ from barledger.expected_sql import (
     FOLDER_DATE_SQL,
     LATE_FILES_SQL,
     PROCESSING_TIME_SQL,
+    missing,
     nan,
     round2,
 )
@@ -23,7 +24,7 @@ from barledger.operators import calendar, clean, daily, moves, periods, profile,
 from barledger.plans import quality as bar_jobs
 from barledger.plans.instruments import catch_up_instruments
 from barledger.session import new_run_dir
-from barledger.schema import PRICE_COLUMNS
+from barledger.schema import PRICE_COLUMNS, SOURCE_SCHEMA
 from barledger.tables import load
 
 FIRST_DATE = dt.date(2024, 9, 2)
@@ -762,3 +763,26 @@ SELECT ISIN, "Date", {round2("opening_price")}, {round2("closing_price")}, {roun
        daily_traded_volume, {round2("(closing_price - p) / nullif(p, 0) * 100")}
 FROM lagged WHERE NOT old
 """
+
+
+def file_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivered file with its numbers of incomplete, misfiled, badly priced and repeated rows."""
+    return quality.file_quality_report(_bars(spark, tables_dir))
+
+
+# Every row judged on its own; copies are numbered within and ordered across files.
+FILE_QUALITY_REPORT_SQL = f"""
+WITH b AS (SELECT *, min(landed_at) OVER (PARTITION BY source_path) AS landed FROM bars),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY {_SOURCE_LIST}, source_path) AS copy,
+         min((landed, source_path)) OVER (PARTITION BY {_SOURCE_LIST}) AS first_file
+  FROM b
+)
+SELECT source_path, landed AS landed_at, count(*) AS bar_rows,
+       count(*) FILTER ({" OR ".join(missing(f'"{f.name}"', f.name in PRICE_COLUMNS) for f in SOURCE_SCHEMA.fields)}) AS incomplete_rows,
+       count(*) FILTER ("Date" IS DISTINCT FROM {FOLDER_DATE_SQL}) AS misfiled_rows,
+       count(*) FILTER ({" OR ".join(f"({cond})" for _, cond in _RULES)}) AS bad_price_rows,
+       count(*) FILTER (copy > 1) AS repeated_rows,
+       count(*) FILTER ((landed, source_path) > first_file) AS known_rows
+FROM r GROUP BY source_path, landed
+"""

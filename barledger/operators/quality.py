@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barledger.functions.dates import folder_date, is_weekday, parse_date, parse_processing_time
+from barledger.operators.clean import missing_columns
 from barledger.schema import SOURCE_COLUMNS
 
 # Weekdays on which the exchange is closed in the covered calendar.
@@ -80,19 +81,23 @@ def price_rules() -> dict:
     }
 
 
-def bar_price_sanity(bars: DataFrame) -> DataFrame:
-    """One row per (bar, broken price rule).
+def _broken_rules() -> Column:
+    """Names of the price rules that a bar breaks.
 
     A rule is skipped for a bar when a price it reads is null or NaN (Spark
     orders NaN above every number, so comparisons alone would misfire).
     """
-    broken = F.array_compact(
+    return F.array_compact(
         F.array(
             *[F.when(_ok(*reads) & cond, F.lit(name)) for name, (reads, cond) in price_rules().items()]
         )
     )
+
+
+def bar_price_sanity(bars: DataFrame) -> DataFrame:
+    """One row per (bar, broken price rule)."""
     return bars.select(
-        "ISIN", "Date", "Time", "source_path", F.explode(broken).alias("rule")
+        "ISIN", "Date", "Time", "source_path", F.explode(_broken_rules()).alias("rule")
     )
 
 
@@ -133,6 +138,45 @@ def delivered_files(bars: DataFrame) -> DataFrame:
     ).withColumn("folder_date", folder_date("source_path"))
 
 
+def file_quality_report(bars: DataFrame) -> DataFrame:
+    """One row per delivered file with counts of its doubtful rows.
+
+    Rows can be incomplete (a null or NaN source column), misfiled (dated unlike
+    their folder), badly priced (a broken price rule), repeated (beyond the first
+    copy in the file) or known (a copy came in an earlier file; files that landed
+    together are ordered by path). Copies are equal in all source columns, null
+    matching null and NaN matching NaN.
+
+    Copies inside a file are combined before the shuffle, so everything after
+    it works on distinct rows with their number of copies. The table of landing
+    times has one row per file.
+    """
+    landed = bars.groupBy(F.col("source_path").alias("_path")).agg(F.min("landed_at").alias("landed_at"))
+    distinct = (
+        bars.groupBy(*SOURCE_COLUMNS, "source_path")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .join(landed, F.col("source_path") == F.col("_path"))
+        .withColumn("_file", F.struct("landed_at", "source_path"))
+    )
+    first_file = F.min("_file").over(Window.partitionBy(*SOURCE_COLUMNS))
+    tests = {
+        "incomplete_rows": missing_columns(distinct, SOURCE_COLUMNS).isNotNull(),
+        "misfiled_rows": ~F.col("Date").eqNullSafe(folder_date("source_path")),
+        "bad_price_rows": F.size(_broken_rules()) > 0,
+    }
+    rows_if = lambda test: F.sum(F.when(test, F.col("_n")).otherwise(0)).cast("bigint")
+    return (
+        distinct.withColumn("_known", F.col("_file") > first_file)
+        .groupBy("source_path", "landed_at")
+        .agg(
+            F.sum("_n").cast("bigint").alias("bar_rows"),
+            *[rows_if(test).alias(name) for name, test in tests.items()],
+            F.sum(F.col("_n") - 1).cast("bigint").alias("repeated_rows"),
+            rows_if(F.col("_known")).alias("known_rows"),
+        )
+    )
+
+
 def late_files(bars: DataFrame, ledger: DataFrame) -> DataFrame:
     """Files that landed after the ledger first recorded their folder date.
 

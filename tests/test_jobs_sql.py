@@ -40,6 +40,7 @@ CASES = {
     "bar_price_sanity": jobs.BAR_PRICE_SANITY_SQL,
     "off_calendar_bars": jobs.OFF_CALENDAR_BARS_SQL,
     "misfiled_bars": jobs.MISFILED_BARS_SQL,
+    "file_quality_report": jobs.FILE_QUALITY_REPORT_SQL,
     "late_files": LATE_FILES_SQL,
     "late_dates_to_reprocess": jobs.LATE_DATES_TO_REPROCESS_SQL,
     "instrument_activity": jobs.INSTRUMENT_ACTIVITY_SQL,

@@ -48,3 +48,25 @@ def test_cross_file_pairs_from_sets_of_three(spark):
     ]
     got = sorted(map(tuple, cross_file_duplicates(spark.createDataFrame(rows, BAR_SCHEMA)).collect()))
     assert got == [("a.csv", "b.csv", 2), ("a.csv", "c.csv", 1), ("b.csv", "c.csv", 1)]
+
+
+def test_file_report_counts_copies_within_and_across_files(spark):
+    import datetime as dt
+
+    from barledger.operators.quality import file_quality_report
+    from barledger.schema import BAR_SCHEMA
+
+    def bar(time, path, hour, low=1.0, name="A"):
+        # Made-up bar rows.
+        return ("DE0001", name, "B", "ETF", "EUR", 1, dt.date(2024, 9, 2), time, 1.0, 1.0, low, 1.0, 1, 1,
+                path, dt.datetime(2024, 9, 2, hour, 0))
+
+    a, b, c = "2024-09-02/a.csv", "2024-09-02/b.csv", "2024-09-03/c.csv"
+    nan = float("nan")
+    rows = [
+        bar("08:00", b, 9), bar("08:00", b, 9), bar("08:00", a, 9),
+        bar("08:01", c, 8, nan), bar("08:01", a, 9, nan), bar("08:02", a, 9, 2.0), bar("08:02", c, 8, 2.0, None),
+    ]
+    got = sorted(tuple(r)[:1] + tuple(r)[2:] for r in file_quality_report(spark.createDataFrame(rows, BAR_SCHEMA)).collect())
+    assert got == [(a, 3, 1, 0, 1, 0, 1), (b, 2, 0, 0, 0, 1, 2), (c, 2, 2, 2, 1, 0, 0)]
+    assert file_quality_report(spark.createDataFrame([], BAR_SCHEMA)).count() == 0
