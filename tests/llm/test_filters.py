@@ -171,6 +171,22 @@ def test_urls(spark):
     assert {r.host for r in blocked} == {h for h in hosts if re.search("7", h)}
 
 
+@pytest.mark.parametrize("keys_per_cascade", [10_000, 1200])
+def test_urls_against_a_table_of_listed_hosts(spark, keys_per_cascade):
+    hosts = [f"h{i}.net" for i in range(2000)] + ["hot.net"] * 1500
+    pages = spark.createDataFrame([(i, f"http://{h}/") for i, h in enumerate(hosts)] + [(None, None), (1, "")], "page_id long, url string")
+    # Names in capitals, repeated, null, and of hosts that no page has.
+    names = [f"H{i}.net" for i in range(0, 4000, 3)] + ["hot.net", "hot.net", None]
+    listed = spark.createDataFrame([(h, "x") for h in names], "host string, key string")
+    rows = judge_urls(pages, listed=listed, keys_per_cascade=keys_per_cascade).collect()
+    wanted = {h.lower() for h in names if h}
+    assert sorted(r.host for r in rows) == sorted([*hosts, "", ""])
+    assert all((r.verdict == "block") == (r.host in wanted) for r in rows)
+    none = listed.where("false")
+    assert judge_urls(pages, listed=none, keys_per_cascade=keys_per_cascade).where("verdict = 'block'").count() == 0
+    assert judge_urls(pages.where("false"), listed=listed).count() == 0
+
+
 def test_page_text(spark):
     # A made-up page with an unclosed tag, a comment section and a script.
     html = (
