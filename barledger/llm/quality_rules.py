@@ -3,7 +3,9 @@
 A linear-chain conditional random field labels each line as content or
 boilerplate from its make-up: symbols, capitals, length, punctuation, repetition
 and place. It learns from documents of known quality, whose lines take over the
-document's label. Viterbi decoding gives the best labels of a whole document.
+document's label. Most of them are joined to longer texts first, in which content
+and boilerplate alternate, so that the model learns where one gives way to the
+other. Viterbi decoding gives the best labels of a whole document.
 """
 
 from __future__ import annotations
@@ -44,7 +46,9 @@ def _line_features(lines: Words) -> tuple[np.ndarray, np.ndarray]:
     columns.append(np.minimum(np.log2(size).astype(np.int64), 15))
     columns.append(lines.repeats.astype(np.int64))
     columns.append(np.isin(lines.data[lines.end - 1], list(b".!?")).astype(np.int64))
-    columns.append(np.zeros(len(lines), np.int64))
+    # How near a line is to the top and to the bottom of its document.
+    row, at = lines.rows(), np.arange(len(lines))
+    columns.append(np.minimum(at - lines.first[row], 3) * 4 + np.minimum(lines.first[row + 1] - 1 - at, 3))
     return np.column_stack(columns) + np.arange(_COLUMNS) * 16, counts["characters"] - counts["space"]
 
 
@@ -52,23 +56,45 @@ def _starts(lines: Words) -> np.ndarray:
     return lines.first[:-1][np.diff(lines.first) > 0]
 
 
+def joined_texts(texts: list[str], labels: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Texts joined by line breaks, one, two and three at a time in a mixed but fixed order.
+
+    Also returns where each original text starts in the bytes of all joined
+    ones, and its label, both in the new order.
+    """
+    order = np.random.default_rng(7).permutation(len(texts))
+    joined, starts, size, at = [], [], 0, 0
+    while at < len(order):
+        part = [texts[i] for i in order[at : at + 1 + len(joined) % 3]]
+        for i, text in enumerate(part):
+            starts.append(size)
+            size += len(text.encode()) + (i < len(part) - 1)
+        joined.append("\n".join(part))
+        at += len(part)
+    return joined, np.array(starts, np.int64), labels[order]
+
+
 def fit_line_model(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> ChainModel:
     """Fit on the lines of at most ``per_class`` good and as many bad documents."""
     texts, good = labelled_texts(docs, labels, "quality", per_class)
-    _, lines = document_statistics(TextBlock(texts))
+    joined, starts, good = joined_texts(texts.to_pylist(), good)
+    _, lines = document_statistics(TextBlock(pa.array(joined, pa.large_string())))
     features, _ = _line_features(lines)
-    return fit(features, _starts(lines), good[lines.rows()], FEATURES)
+    source = np.searchsorted(starts, lines.start, side="right") - 1
+    return fit(features, _starts(lines), good[source], FEATURES)
 
 
-def apply_quality_rules(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def apply_quality_rules(docs: DataFrame, labels: DataFrame | None = None, model: ChainModel | None = None) -> DataFrame:
     """Judge every document: its counts, whether it fails on them, and whether it is kept.
 
+    The line model is ``model``, or else fitted on ``docs`` with ``labels``.
+
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     base_failed, kept and content_share. Null and empty texts have no words and
     fail. Other columns of ``docs`` are ignored; an empty table gives an empty
     result.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(fit_line_model(docs, labels))
+    shared = docs.sparkSession.sparkContext.broadcast(model or fit_line_model(docs, labels))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):

@@ -10,7 +10,8 @@ from barledger.llm import queries
 from barledger.llm.crf import ChainModel
 from barledger.llm.packing import pack_documents, plan_sequences
 from barledger.llm.quality_classifier import quality_scores
-from barledger.llm.quality_rules import apply_quality_rules
+from barledger.llm.quality_rules import apply_quality_rules, fit_line_model
+from barledger.llm.samples import held_out
 from barledger.llm.toxicity import toxicity_scores
 
 
@@ -81,3 +82,18 @@ def test_quality_rules_on_odd_texts(spark, data_dir, docs):
     assert (rows[3].n_words, rows[3].base_failed, rows[3].kept) == (0, True, False)
     assert (rows[10].n_dup_lines, rows[10].n_repeat_words) == (1, 18)
     assert (rows[11].n_words, rows[11].n_repeat_words, rows[11].base_failed) == (3000, 3000, True)
+
+
+def test_lines_of_half_good_documents(spark, data_dir):
+    """Held-out good and bad documents joined to one: the share of content is that of the good one."""
+    texts, labels = (spark.read.parquet(os.path.join(data_dir, "sf0.1", f"{t}.parquet")) for t in ("documents", "labels"))
+    known = texts.join(labels.where(held_out()), "doc_id").where("length(text) > 200").orderBy("doc_id").collect()
+    good, bad = ([r.text for r in known if r.quality == k] for k in (1, 0))
+    size = lambda text: len("".join(text.split()))
+    pairs = list(zip(good, bad))
+    joined = [(i, "\n".join(p if i % 2 else p[::-1])) for i, p in enumerate(pairs)]
+    # A model that has seen the labelled documents judges texts that are not among them.
+    model = fit_line_model(texts, labels)
+    rows = apply_quality_rules(spark.createDataFrame(joined, "doc_id long, text string"), model=model).collect()
+    errors = [abs(r.content_share - size(pairs[r.doc_id][0]) / (size(pairs[r.doc_id][0]) + size(pairs[r.doc_id][1]))) for r in rows]
+    assert len(errors) > 50 and np.mean(errors) < 0.05
