@@ -5,6 +5,7 @@ that a scheduler would pass (dates, cut-offs, names) have keyword defaults.
 """
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from barledger.operators import calendar, clean, daily, moves, periods, profile,
 from barledger.plans import quality as bar_jobs
 from barledger.plans.instruments import catch_up_instruments
 from barledger.session import new_run_dir
+from barledger.sources import clustered
 from barledger.schema import PRICE_COLUMNS, SOURCE_SCHEMA
 from barledger.tables import load
 
@@ -786,3 +788,22 @@ SELECT source_path, landed AS landed_at, count(*) AS bar_rows,
        count(*) FILTER ((landed, source_path) > first_file) AS known_rows
 FROM r GROUP BY source_path, landed
 """
+
+
+def clustered_previous_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each instrument-day's close and the previous one, read from a daily table bucketed by instrument.
+
+    The table is created from the days before December; those of December then
+    arrive as an update, with the last November days delivered again.
+    """
+    days = daily.daily_aggregate(clean.drop_incomplete(_bars(spark, tables_dir)))
+    path = new_run_dir(spark, "clustered-daily")
+    table = os.path.basename(path).replace("-", "_")
+    clustered.create_clustered_store(days.where("Date < '2024-12-01'"), table, path)
+    clustered.replace_clustered_days(days.where("Date >= '2024-11-25'"), table)
+    stored = clustered.read_clustered_store(spark, table).select("ISIN", "Date", "closing_price")
+    return daily.with_previous_close(stored)
+
+
+# The table gives the same closes as the bars.
+CLUSTERED_PREVIOUS_CLOSE_SQL = PREVIOUS_CLOSE_SQL

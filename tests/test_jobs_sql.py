@@ -16,6 +16,7 @@ CASES = {
     "opening_price": jobs.OPENING_PRICE_SQL,
     "closing_price": jobs.CLOSING_PRICE_SQL,
     "previous_close": jobs.PREVIOUS_CLOSE_SQL,
+    "clustered_previous_close": jobs.CLUSTERED_PREVIOUS_CLOSE_SQL,
     "pct_change": jobs.PCT_CHANGE_SQL,
     "unusual_moves": jobs.UNUSUAL_MOVES_SQL,
     "market_beta": jobs.MARKET_BETA_SQL,
