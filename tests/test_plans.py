@@ -5,6 +5,9 @@ import os
 import pytest
 
 from barledger import jobs
+from barledger.schema import SOURCE_COLUMNS
+from barledger.sources.csv import read_bar_csv
+from tests.helpers import write_text
 
 
 def test_daily_report_plan(spark, data_dir):
@@ -30,3 +33,22 @@ def test_bars_are_scanned_once(spark, data_dir, name):
     df = getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("bars.parquet") == 1
+
+
+@pytest.mark.parametrize("name", ["duplicate_bars", "volume_restatement", "file_quality_report"])
+def test_bars_are_grouped_after_one_shuffle(spark, data_dir, name):
+    """A scan task never holds its input in a table of groups, and copies meet in one shuffle."""
+    df = getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    shuffle = plan.index("Exchange hashpartitioning(_copy")
+    assert plan.count("Exchange hashpartitioning(_copy") == 1
+    assert "Aggregate" not in plan[shuffle:].split("FileScan")[0]
+    assert "Exchange hashpartitioning(ISIN#" not in plan[shuffle:]
+
+
+def test_file_paths_are_found_without_a_pattern(spark, tmp_path):
+    root = str(tmp_path / "a+b")
+    write_text(f"{root}/2024-09-02/x.csv", ",".join(SOURCE_COLUMNS) + "\n" + "A,,,,,1,2024-09-02,08:00,1,1,1,1,1,1\n")
+    df = read_bar_csv(spark, root, root)
+    assert "regexp_extract" not in df._jdf.queryExecution().executedPlan().toString()
+    assert [r["source_path"] for r in df.collect()] == ["2024-09-02/x.csv"]
