@@ -15,16 +15,19 @@ SPLIT_SCHEMA = T.StructType(
 
 
 def quarantine_split(bars: DataFrame, path: str) -> None:
-    """Write complete bars and incomplete bars (with their missing columns) in one pass.
+    """Write complete bars and incomplete bars (with their missing columns) apart.
 
     The output is one Parquet dataset partitioned by ``status``: ``clean``
     holds the complete bars unchanged and ``quarantine`` the incomplete ones
     with ``missing_columns``. Together they hold every input row once.
+
+    Each part is written by a pass of its own. Rows then go from scan to file one by
+    one, while a write of both parts at once would first sort each task's input.
     """
-    tagged = tag_completeness(bars).withColumn(
-        "status", F.when(F.col("missing_columns").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
-    )
-    tagged.write.mode("overwrite").partitionBy("status").parquet(path)
+    tagged = tag_completeness(bars)
+    complete = F.col("missing_columns").isNull()
+    tagged.where(complete).write.mode("overwrite").parquet(f"{path}/status=clean")
+    tagged.where(~complete).write.mode("overwrite").parquet(f"{path}/status=quarantine")
 
 
 def read_clean(spark: SparkSession, path: str) -> DataFrame:

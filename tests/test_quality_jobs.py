@@ -3,6 +3,7 @@
 import os
 
 from barledger import jobs
+from barledger.operators.clean import duplicate_rows
 from barledger.plans import quality
 
 
@@ -70,3 +71,18 @@ def test_file_report_counts_copies_within_and_across_files(spark):
     got = sorted(tuple(r)[:1] + tuple(r)[2:] for r in file_quality_report(spark.createDataFrame(rows, BAR_SCHEMA)).collect())
     assert got == [(a, 3, 1, 0, 1, 0, 1), (b, 2, 0, 0, 0, 1, 2), (c, 2, 2, 2, 1, 0, 0)]
     assert file_quality_report(spark.createDataFrame([], BAR_SCHEMA)).count() == 0
+
+
+def test_copies_with_nan_and_negative_zero_meet(spark):
+    rows = spark.createDataFrame(
+        [("A", float("nan"), 0.0), ("A", float("nan"), -0.0), ("A", None, 0.0), ("A", None, 0.0), ("B", 1.0, 0.0)],
+        "ISIN string, StartPrice double, EndPrice double",
+    )
+    found = duplicate_rows(rows.repartition(5)).collect()
+    assert sorted((str(r["StartPrice"]), r["copies"]) for r in found) == [("None", 2), ("nan", 2)]
+
+
+def test_quarantine_writes_each_part_in_a_pass_of_its_own(spark, data_dir, tmp_path):
+    out = str(tmp_path / "split")
+    quality.quarantine_split(spark.read.parquet(os.path.join(data_dir, "sf0.001", "bars.parquet")), out)
+    assert all(os.path.exists(f"{out}/status={part}/_SUCCESS") for part in ("clean", "quarantine"))
