@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barledger.functions.dates import folder_date, is_weekday, parse_date, parse_processing_time
-from barledger.operators.clean import missing_columns
+from barledger.operators.clean import copies_together, missing_columns
 from barledger.schema import SOURCE_COLUMNS
 
 # Weekdays on which the exchange is closed in the covered calendar.
@@ -18,15 +18,15 @@ def cross_file_duplicates(bars: DataFrame, columns: Sequence[str] | None = None)
     """Pairs of files that carry the same bar rows, with the number shared.
 
     Rows are compared on the source columns (null matches null, NaN matches
-    NaN). Each distinct row is reduced to the sorted set of files holding it
-    (combined map-side, so a row copied many times costs one set entry per
-    file); rows found in one file only drop out. Pairs are formed once per
+    NaN). Each distinct row is reduced to the sorted set of files holding it;
+    rows found in one file only drop out. Pairs are formed once per
     distinct *set of files*, not per row, and weighted by how many rows share
     that set. They are rows from the start: no value ever holds all pairs.
     """
     cols = list(columns) if columns is not None else list(SOURCE_COLUMNS)
     file_sets = (
-        bars.groupBy(*cols)
+        copies_together(bars, cols)
+        .groupBy("_copy", *cols)
         .agg(F.array_sort(F.collect_set("source_path")).alias("files"))
         .where(F.size("files") >= 2)
         .groupBy("files")
