@@ -48,7 +48,7 @@ def volume_restatement(clean_bars: DataFrame) -> DataFrame:
     Returns the volume as reported, the volume with each bar counted once and
     the number of extra bars, where the two volumes differ.
     """
-    counted = clean_bars.groupBy(*SOURCE_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    counted = copies_together(clean_bars, SOURCE_COLUMNS).groupBy("_copy", *SOURCE_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     return (
         counted.groupBy("ISIN", "Date")
         .agg(
