@@ -37,8 +37,13 @@ def instrument_attributes(bars: DataFrame) -> DataFrame:
     Date, then greatest Time, then smallest ``source_path``. Bars are first
     reduced per (ISIN, file, landing time) to their latest (Date, Time) row;
     the final choice then ranks at most one row per file of each instrument.
+
+    Spark sorts bars to find the latest. They are shuffled first, so that a task
+    sorts one shuffle partition and not all that it scans.
     """
-    per_file = bars.groupBy("ISIN", "source_path", "landed_at").agg(
+    delivery = ["ISIN", "source_path", "landed_at"]
+    dealt = bars.select(*delivery, "Date", "Time", *ATTRIBUTES).repartition(*delivery)
+    per_file = dealt.groupBy(*delivery).agg(
         F.max(F.struct("Date", "Time", *ATTRIBUTES)).alias("last")
     )
     w = Window.partitionBy("ISIN").orderBy(

@@ -54,7 +54,7 @@ def test_file_paths_are_found_without_a_pattern(spark, tmp_path):
     assert [r["source_path"] for r in df.collect()] == ["2024-09-02/x.csv"]
 
 
-@pytest.mark.parametrize("name", ["closing_price", "opening_price"])
+@pytest.mark.parametrize("name", ["closing_price", "opening_price", "instrument_attributes"])
 def test_bars_are_sorted_after_the_shuffle(spark, data_dir, name):
     """First and last bars take a sort, which a scan task must not do over all that it reads."""
     df = getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001"))
