@@ -6,7 +6,7 @@ import pytest
 
 from barledger import jobs
 from barledger.schema import SOURCE_COLUMNS
-from barledger.sources.csv import read_bar_csv
+from barledger.sources.csv import read_bar_csv, read_bar_csv_by_header
 from tests.helpers import write_text
 
 
@@ -60,3 +60,10 @@ def test_bars_are_sorted_after_the_shuffle(spark, data_dir, name):
     df = getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning" in plan[plan.rindex("SortAggregate") :]
+
+
+def test_header_bound_scan_moves_no_bars(spark, tmp_path):
+    lines = [",".join(SOURCE_COLUMNS), "A,,,,,1,2024-09-02,08:00,1,1,1,1,1,1"]
+    write_text(f"{tmp_path}/2024-09-02/x.csv", "\n".join(lines) + "\n")
+    plan = read_bar_csv_by_header(spark, str(tmp_path), str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan

@@ -165,3 +165,16 @@ def test_header_bound_scan_names_a_file_without_known_header(spark, tmp_path):
     write_text(str(tmp_path / "2024-09-02" / "b.csv"), "ISIN,Clock\nX2,08:00\n")
     with pytest.raises(Exception, match="No known header in .*b.csv"):
         csv_source.read_bar_csv_by_header(spark, str(tmp_path), str(tmp_path)).collect()
+
+
+def test_header_bound_scan_drops_repeated_headers_and_reads_null_tokens(spark, tmp_path):
+    # Made-up file: two deliveries in one, with a null token in a number's place and a short line.
+    line = "DE0001,A,B,C,EUR,7,2024-09-02,08:00,1.5,2,1,1.25,10,3"
+    odd = line.replace(",10,3", ",N/A,3")
+    write_text(str(tmp_path / "2024-09-02" / "a.csv"), "\n".join([HEADER, line, HEADER, odd, line[:-2]]) + "\n")
+    rows = csv_source.read_bar_csv_by_header(spark, str(tmp_path), str(tmp_path)).collect()
+    assert sorted((r["TradedVolume"] or 0, r["NumberOfTrades"] or 0, r["EndPrice"]) for r in rows) == [
+        (0, 3, 1.25),
+        (10, 0, 1.25),
+        (10, 3, 1.25),
+    ]
