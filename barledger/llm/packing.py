@@ -40,6 +40,8 @@ LARGE_SHARE = 1 / 8
 GROUPS = 250
 #: Words whose tokens a Python worker remembers: up to twice this number.
 REMEMBERED_WORDS = 300_000
+#: Bytes of text whose words are looked up together; a word counts once in each such block.
+LOOKUP_BYTES = 4 << 20
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _BELL = "\x07"
@@ -121,7 +123,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> D
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if tokenizer not in _tokens:
             _tokens[tokenizer] = _WordTokens(tokenizer)
-        for batch in blocks(batches):
+        for batch in blocks(batches, limit=LOOKUP_BYTES):
             rows = []
             texts = batch.column("text").cast(pa.string()).fill_null("")
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), _tokens[tokenizer].encode(texts)):

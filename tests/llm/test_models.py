@@ -4,9 +4,10 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from barledger.llm import queries
+from barledger.llm import packing, queries
 from barledger.llm.crf import ChainModel
 from barledger.llm.packing import pack_documents, plan_sequences
 from barledger.llm.quality_classifier import quality_scores
@@ -97,3 +98,25 @@ def test_lines_of_half_good_documents(spark, data_dir):
     rows = apply_quality_rules(spark.createDataFrame(joined, "doc_id long, text string"), model=model).collect()
     errors = [abs(r.content_share - size(pairs[r.doc_id][0]) / (size(pairs[r.doc_id][0]) + size(pairs[r.doc_id][1]))) for r in rows]
     assert len(errors) > 50 and np.mean(errors) < 0.05
+
+
+def test_words_of_a_large_block_are_looked_up_at_once(monkeypatch):
+    looked_up = []
+
+    class Tokens:
+        def encode(self, texts):
+            looked_up.append(len(texts))
+            return [np.zeros(3, np.uint32)] * len(texts)
+
+    class Docs:
+        def select(self, *columns):
+            return self
+
+        def mapInArrow(self, cut, schema):
+            texts = ["word " * 100_000] * 6
+            return list(cut(iter([pa.RecordBatch.from_pydict({"doc_id": list(range(6)), "text": texts})])))
+
+    monkeypatch.setitem(packing._tokens, "made up", Tokens())
+    (pieces,) = packing.token_pieces(Docs(), "made up")
+    assert looked_up == [6]
+    assert pieces.column("length").to_pylist() == [4] * 6
