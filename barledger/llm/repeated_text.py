@@ -227,7 +227,8 @@ def repeated_spans(docs: DataFrame, tables: StagedTables) -> DataFrame:
 
     Whole copies are not looked at, see :func:`whole_copies`.
     """
-    rows = tables.keep(docs.mapInArrow(_stretches, _STRETCHES))
+    # Most stretches end here, so they go straight to the shuffle and are not written as a table first.
+    rows = docs.mapInArrow(_stretches, _STRETCHES)
     by_anchor = Window.partitionBy("anchor").orderBy("stretch", "doc_id", "start")
     everywhere = by_anchor.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     marked = tables.keep(

@@ -1,9 +1,11 @@
 import hashlib
+import os
 import random
 import re
 
 from barledger.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from barledger.llm.repeated_text import drop_repeated_text, remove_repeated_text
+from barledger.llm.repeated_text import drop_repeated_text, remove_repeated_text, repeated_spans
+from barledger.llm.storage import StagedTables
 from barledger.llm.suffix_grouping import suffix_array
 
 
@@ -42,6 +44,18 @@ def test_drop_repeated_text_keeps_columns_and_short_texts(docs):
     assert 1 not in ids and {0, 3, 4, 5, 6, 7} <= ids
 
 
+def test_text_without_repeats_takes_little_storage(spark):
+    rng = random.Random(2)
+    # Made-up words that do not repeat.
+    texts = [" ".join(f"{rng.getrandbits(40):x}" for _ in range(5000)) for _ in range(10)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tables = StagedTables(spark, "test")
+    assert repeated_spans(docs, tables).count() == 0
+    root = tables.root.removeprefix("file:")
+    written = sum(os.path.getsize(os.path.join(folder, f)) for folder, _, files in os.walk(root) for f in files)
+    assert 0 < written < sum(map(len, texts)) / 4
+
+
 def shingles(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
